@@ -36,7 +36,7 @@ def best_snapshot_per_artist(spark: SparkSession, base_dir: str) -> DataFrame:
 def best_accounts(twitter: DataFrame) -> DataFrame:
     """Per account id (nulls one group) the snapshot with the most followers, null first."""
     cols = ["id", "username", "followers", "following", "likes", "tweets", "verified"]
-    return best_row_per_key(twitter.select(*cols), ["id"], "followers", nulls_first=True)
+    return best_row_per_key(twitter, ["id"], "followers", nulls_first=True).select(*cols)
 
 
 def best_snapshot_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,3 +69,50 @@ def handle_link_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("handle", "artists", "snapshots",
                     F.coalesce("accounts", F.lit(0)).alias("accounts"),
                     F.coalesce("account_rows", F.lit(0)).alias("account_rows")))
+
+
+LINK_COLUMNS = ("artist_id", "username", "follower_count", "account_id", "followers", "following",
+                "likes", "tweets", "verified")
+
+
+def link_accounts(artists: DataFrame, twitter: DataFrame) -> DataFrame:
+    """Artists with a handle joined to their account's best complete snapshot.
+
+    Accounts: per non-null id the snapshot with the most followers (null
+    first), kept only when username and all five metrics are present. The
+    join on username is case-sensitive and pairs multiply.
+    """
+    metrics = ["followers", "following", "likes", "tweets", "verified"]
+    accounts = (best_row_per_key(twitter.where(F.col("id").isNotNull()), ["id"], "followers")
+                .select("id", "username", *metrics).na.drop(subset=["username", *metrics]))
+    linked = artists.where(F.col("username").isNotNull()).select("artist_id", "username", "follower_count")
+    return (linked.join(accounts, "username")
+            .select("artist_id", "username", "follower_count", F.col("id").alias("account_id"), *metrics))
+
+
+def link_social_accounts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save one row per artist with its handle, then link artists to accounts.
+
+    Writes under ``out_dir`` (default: a new folder under the session's
+    checkpoint folder): ``artists`` (one snapshot per artist with its derived
+    username), ``linked`` (the returned rows), ``correlations`` (Pearson
+    matrix of the linked metrics) and ``profile`` (column profile of the
+    linked rows).
+    """
+    from chartwise.operators.dedup import any_row_per_key
+    from chartwise.operators.profile import profile_columns
+    from chartwise.operators.stats import correlation_matrix
+    from chartwise.session import work_dir
+
+    out_dir = out_dir or work_dir(spark, "link_social_accounts")
+    t = Tables(spark, base_dir)
+    artists = any_row_per_key(t.artist_socials, ["artist_id"]).withColumn(
+        "username", handle_from_url("twitter"))
+    artists.write.mode("overwrite").parquet(f"{out_dir}/artists")
+    saved = spark.read.parquet(f"{out_dir}/artists")
+    link_accounts(saved, t.twitter).write.mode("overwrite").parquet(f"{out_dir}/linked")
+    linked = spark.read.parquet(f"{out_dir}/linked")
+    correlation_matrix(linked, ["follower_count", "followers", "following", "likes", "tweets", "verified"]
+                       ).write.mode("overwrite").parquet(f"{out_dir}/correlations")
+    profile_columns(linked).write.mode("overwrite").parquet(f"{out_dir}/profile")
+    return linked
