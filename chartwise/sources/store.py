@@ -80,6 +80,26 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(path)
 
+    def read_version(self, version: int) -> DataFrame:
+        """A given version; version 0 is the seed (or an empty table)."""
+        if version == 0 and self.seed is None:
+            return self.spark.createDataFrame([], self.schema)
+        path = self.seed if version == 0 else self._path(version)
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(path)
+
+    def write_version(self, version: int, df: DataFrame) -> str:
+        """Write ``df`` as version ``version``, replacing a copy of that number.
+
+        Used by streaming jobs that number versions by micro-batch, so a
+        replayed micro-batch rewrites the same version from the same input.
+        """
+        path = self._path(version)
+        df.write.mode("overwrite").parquet(path)
+        return path
+
     def write_next(self, df: DataFrame) -> str:
         """Write ``df`` as the next version and return its path.
 
