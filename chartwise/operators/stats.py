@@ -41,31 +41,29 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``regr_*`` aggregates skip a row when either argument is null. r is null
     when either column has zero variance over those rows (where a plain
     ``corr`` would divide by zero). Output: col_a, col_b, r, n.
+
+    Every row is expanded into its k(k+1)/2 unordered pairs and the pairs are
+    aggregated by pair index: the per-row work equals one wide aggregation,
+    but the generated code stays small, and the partial aggregation leaves
+    one row per pair and partition before the shuffle.
     """
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            ya, xb = _value(a), _value(b)
-            aggs += [
-                F.regr_count(ya, xb).alias(f"n_{i}_{b}"),
-                F.regr_sxy(ya, xb).alias(f"sxy_{i}_{b}"),
-                F.regr_sxx(ya, xb).alias(f"sxx_{i}_{b}"),
-                F.regr_syy(ya, xb).alias(f"syy_{i}_{b}"),
-            ]
-    wide = df.agg(*aggs)
-    cells = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = (i, b) if i <= j else (j, a)
-            sxy, sxx, syy = (F.col(f"{p}_{lo}_{hi}") for p in ("sxy", "sxx", "syy"))
-            r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            if i == j:
-                r = F.when(sxx > 0, F.lit(1.0))
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                  r.cast("double").alias("r"),
-                                  F.col(f"n_{lo}_{hi}").cast("long").alias("n")))
-    return wide.select(F.inline(F.array(*cells)))
+    vals = [_value(c) for c in cols]
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), vals[i].alias("a"), vals[j].alias("b"))
+                      for i in range(len(cols)) for j in range(i, len(cols))])
+    stats = (df.select(F.explode(pairs).alias("p")).select("p.*")
+             .groupBy("i", "j").agg(F.regr_count("a", "b").alias("n"), F.regr_sxy("a", "b").alias("sxy"),
+                                    F.regr_sxx("a", "b").alias("sxx"), F.regr_syy("a", "b").alias("syy")))
+    sxy, sxx, syy = F.col("sxy"), F.col("sxx"), F.col("syy")
+    r = F.when(F.col("i") == F.col("j"), F.when(sxx > 0, F.lit(1.0))).otherwise(
+        F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)))
+    names = F.array(*[F.lit(c) for c in cols])
+    name_i, name_j = F.element_at(names, F.col("i") + 1), F.element_at(names, F.col("j") + 1)
+    n = F.col("n").cast("long")
+    cell = lambda a, b: F.struct(a.alias("col_a"), b.alias("col_b"), r.cast("double").alias("r"), n.alias("n"))
+    both = F.when(F.col("i") == F.col("j"), F.array(cell(name_i, name_j))).otherwise(
+        F.array(cell(name_i, name_j), cell(name_j, name_i)))
+    return stats.select(F.inline(both))
 
 
 def column_null_counts(df: DataFrame, table_name: str) -> DataFrame:

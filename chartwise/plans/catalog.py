@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chartwise.functions.bins import TRACK_BIN_EDGES, track_bin_index, track_bin_labels
 from chartwise.operators.ordering import top_k
 from chartwise.operators.quantiles import exact_quantile_value
+from chartwise.session import materialize
 from chartwise.plans.artists import max_followers, name_pairs, socials_with_known_handle, track_totals
 from chartwise.sources.tables import Tables
 
@@ -56,6 +57,7 @@ def mean_followers_by_bin(catalog: DataFrame, q: float = 0.9) -> DataFrame:
     '1-25'; a bin with no popular row has a null mean. Means are rounded half
     to even to whole numbers.
     """
+    catalog = materialize(catalog)
     threshold = exact_quantile_value(catalog, "follower_count", q)
     popular = catalog.where(F.col("follower_count") > threshold)
     means = (popular.groupBy(track_bin_index("total_tracks").alias("bin_index"))
@@ -73,6 +75,7 @@ def followers_by_track_bin(spark: SparkSession, base_dir: str, q: float = 0.9) -
 
 def bin_distribution(catalog: DataFrame, q: float = 0.9) -> DataFrame:
     """Catalogue rows per (track bin, popular); only combinations with rows."""
+    catalog = materialize(catalog)
     threshold = exact_quantile_value(catalog, "follower_count", q)
     popular = F.when(F.col("follower_count").isNotNull(), F.col("follower_count") > threshold)
     counts = (catalog.groupBy(track_bin_index("total_tracks").alias("bin_index"),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from chartwise.operators.quantiles import exact_quantile_value
 from chartwise.plans.accounts import collapse_snapshots
 from chartwise.plans.artists import with_handle
-from chartwise.session import work_dir
+from chartwise.session import materialize, work_dir
 from chartwise.sources.tables import Tables
 
 ACCOUNT_FEATURES = ("tweets", "following", "followers", "likes", "media", "verified")
@@ -38,7 +38,7 @@ def labelled_rows(socials: DataFrame, twitter: DataFrame, q: float = 0.9) -> Dat
                                         F.col("follower_count").alias("catalog_follower_ct"))
     handles = snaps.select("username").where(F.col("username").isNotNull())
     accounts = collapse_snapshots(twitter.join(handles, "username", "left_semi"))
-    rows = accounts.join(snaps, "username").na.drop()
+    rows = materialize(accounts.join(snaps, "username").na.drop())
     t = exact_quantile_value(rows, "catalog_follower_ct", q)
     return rows.withColumn("popular", (F.col("catalog_follower_ct") > t).cast("int")).select(
         *TRAINING_COLUMNS)

@@ -17,6 +17,7 @@ from chartwise.operators.quantiles import exact_quantile_value
 from chartwise.operators.stats import correlation_matrix
 from chartwise.plans.artists import audio_means, max_followers
 from chartwise.schemas import ARTIST_AUDIO_MEANS
+from chartwise.session import materialize
 from chartwise.sources.tables import Tables
 
 SOCIAL_COLUMNS = ("follower_count", "followers", "following", "likes", "tweets", "verified")
@@ -66,7 +67,7 @@ def classed_artists(socials: DataFrame, tracks: DataFrame, q: float = 0.9) -> Da
     The threshold is the exact q-quantile over the joined rows, truncated
     toward zero; a null follower count has a null class.
     """
-    joined = artist_audio_followers(socials, tracks, PLOT_COLUMNS)
+    joined = materialize(artist_audio_followers(socials, tracks, PLOT_COLUMNS))
     t = exact_quantile_value(joined, "follower_count", q).cast("long")
     cls = (F.when(F.col("follower_count") > t, F.lit("popular"))
            .when(F.col("follower_count") <= t, F.lit("not popular")))

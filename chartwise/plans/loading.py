@@ -127,7 +127,7 @@ def reconcile(sources: dict[str, DataFrame], loaded: dict[str, DataFrame]) -> Da
 
 
 def load_and_reconcile(spark: SparkSession, base_dir: str, table_dir: str | None = None,
-                       database: str | None = None) -> DataFrame:
+                       database: str = "default") -> DataFrame:
     """Replace catalogue tables albums, artist_socials and twitter with the
     source rows, then check each loaded table against its source.
 
@@ -136,7 +136,8 @@ def load_and_reconcile(spark: SparkSession, base_dir: str, table_dir: str | None
     written beside them and returned; the job raises when any check fails.
     """
     table_dir = table_dir or work_dir(spark, "load_and_reconcile")
-    prefix = f"{database}." if database else ""
+    # Fully qualified, so temporary views of the same names never shadow the tables.
+    prefix = f"spark_catalog.{database}."
     t = Tables(spark, base_dir)
     sources = {n: getattr(t, n) for n in STAGED}
     for n, df in sources.items():

@@ -14,6 +14,7 @@ from chartwise.functions.handles import handle_from_url
 from chartwise.operators.ordering import top_k
 from chartwise.operators.quantiles import approx_quantiles, exact_quantile_value, exact_quantiles
 from chartwise.plans.artists import max_followers, socials_with_known_handle, track_totals
+from chartwise.session import materialize
 from chartwise.sources.tables import Tables
 
 BAND_PROBS = (0.85, 0.9, 0.95)
@@ -26,7 +27,7 @@ def artist_followers(socials: DataFrame) -> DataFrame:
 
 def follower_quantiles(spark: SparkSession, base_dir: str, probs=BAND_PROBS) -> DataFrame:
     """Exact interpolated 85th, 90th and 95th percentiles of artist followers."""
-    return exact_quantiles(artist_followers(Tables(spark, base_dir).artist_socials),
+    return exact_quantiles(materialize(artist_followers(Tables(spark, base_dir).artist_socials)),
                            "follower_count", probs)
 
 
@@ -39,7 +40,7 @@ def approx_follower_quantiles(spark: SparkSession, base_dir: str, probs=BAND_PRO
 
 def popular_artists(spark: SparkSession, base_dir: str, q: float = 0.9) -> DataFrame:
     """Artists whose follower count is strictly above the exact q-quantile."""
-    per_artist = artist_followers(Tables(spark, base_dir).artist_socials)
+    per_artist = materialize(artist_followers(Tables(spark, base_dir).artist_socials))
     t = exact_quantile_value(per_artist, "follower_count", q)
     return per_artist.where(F.col("follower_count") > t).select(
         "artist_id", "follower_count", t.alias("threshold"))
@@ -51,6 +52,7 @@ def band(artists: DataFrame, lo: float = 0.85, mid: float = 0.9, hi: float = 0.9
     The three quantiles are exact, computed together in one pass over
     ``artists``; p90_whole is the middle one truncated toward zero.
     """
+    artists = materialize(artists)
     qs = exact_quantiles(artists, "follower_count", [lo, mid, hi])
     cuts = qs.agg(F.struct(
         F.max(F.when(F.col("q") == lo, F.col("value"))).alias("lo"),

@@ -142,8 +142,13 @@ def track_duration_quantiles(spark: SparkSession, base_dir: str, probs=DURATION_
     return exact_quantiles_by_column(Tables(spark, base_dir).tracks, ["duration_ms", "tempo"], probs)
 
 
-def approx_distinct_artists(spark: SparkSession, base_dir: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null artist_id per table."""
+def approx_distinct_artists(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct non-null artist_id per table.
+
+    With rsd 0.01 Spark keeps 2^14 registers, a standard error near 0.8 %,
+    so a 3 % error is beyond three and a half standard errors. Memory per
+    partition is fixed whatever the number of artists.
+    """
     t = Tables(spark, base_dir)
     return _union([getattr(t, n).agg(F.approx_count_distinct("artist_id", rsd).cast("double")
                                      .alias("estimate")).select(F.lit(n).alias("table_name"), "estimate")

@@ -66,3 +66,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    For a derived table that feeds several passes (a threshold and the rows
+    it filters, say), so the joins and aggregations behind it run once. The
+    checkpoint is written to the shared folder named by spark.checkpoint.dir,
+    so it survives the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

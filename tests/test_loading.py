@@ -9,7 +9,7 @@ from chartwise.sources.text import read_tsv, write_tsv
 from tests.conftest import check_against_sql, data_dir
 
 WITH_SQL = ["tsv_round_trip", "clean_twitter_accounts", "reconcile_year_counts", "merge_artist_snapshots",
-            "stage_datasets"]
+            "stage_datasets", "load_and_reconcile"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

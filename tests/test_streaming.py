@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from chartwise.plans import collection, loading, summaries
 from chartwise.schemas import TRACK_KEY
 from chartwise.streaming import counts, ingest
-from tests.conftest import data_dir
+from tests.conftest import check_against_sql, data_dir
 
 
 def same(a, b):
@@ -57,3 +57,8 @@ def test_stream_ingest_equals_batch(spark, split_dir, tmp_path, files):
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.count() == collection.quarantine_bad_payloads(spark, split_dir).count()
     assert quarantined.where(F.col("batch_id").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("name", ["stream_album_year_counts", "stream_best_followers"])
+def test_stream_counts_match_sql(spark, name, tmp_path):
+    check_against_sql(getattr(counts, name)(spark, data_dir("sf0.01"), str(tmp_path / name)), name)
