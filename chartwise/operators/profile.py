@@ -50,7 +50,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
         rows = []
         for c in nums:
             n = F.col(f"n_{c}").cast("double")
-            g1, g2 = F.col(f"sk_{c}"), F.col(f"ku_{c}")
+            # Spark gives NaN for a column without spread; report that as null.
+            g1 = F.when(~F.isnan(F.col(f"sk_{c}")), F.col(f"sk_{c}"))
+            g2 = F.when(~F.isnan(F.col(f"ku_{c}")), F.col(f"ku_{c}"))
             skew = F.when(n >= 3, g1 * F.sqrt(n * (n - 1)) / (n - 2))
             kurt = F.when(n >= 4, ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
             rows.append(F.struct(

@@ -23,7 +23,7 @@ from chartwise.operators.quantiles import exact_quantile_value
 from chartwise.plans.accounts import collapse_snapshots
 from chartwise.plans.artists import with_handle
 from chartwise.session import materialize, work_dir
-from chartwise.sources.tables import Tables
+from chartwise.sources.tables import Tables, table_path
 
 ACCOUNT_FEATURES = ("tweets", "following", "followers", "likes", "media", "verified")
 WITH_CATALOG = (*ACCOUNT_FEATURES, "catalog_follower_ct")
@@ -129,11 +129,36 @@ def score(model: LogisticRegressionModel, rows: DataFrame, features=ACCOUNT_FEAT
         (p > 0.5).cast("int").alias("predicted"))
 
 
+def _model_folder(spark: SparkSession, base_dir: str, features, test_share: float, seed: int) -> str:
+    """Where the model for these inputs and settings is kept.
+
+    The folder name digests the settings and the input files, so a model is
+    reused only while its inputs are unchanged.
+    """
+    import hashlib
+
+    from chartwise.session import checkpoint_root
+    from chartwise.sources.store import fingerprint
+
+    files = fingerprint(spark, [table_path(base_dir, "artist_socials"), table_path(base_dir, "twitter")])
+    key = hashlib.sha1(f"{base_dir}|{','.join(features)}|{test_share}|{seed}|{files}".encode()).hexdigest()
+    return f"{checkpoint_root(spark)}/chartwise/popularity_model/{key[:20]}"
+
+
 def _trained(spark: SparkSession, base_dir: str, features, test_share: float, seed: int,
              model_dir: str | None):
-    rows = split_rows(popularity_training_set(spark, base_dir), test_share, seed).persist()
+    """The split labelled rows and the model fitted on their training side.
+
+    A model already saved for the same inputs and settings is loaded instead
+    of being fitted again, so scoring and evaluation jobs share one fit.
+    """
+    from chartwise.sources.store import is_complete
+
+    rows = split_rows(popularity_training_set(spark, base_dir), test_share, seed)
+    model_dir = model_dir or _model_folder(spark, base_dir, features, test_share, seed)
+    if is_complete(spark, f"{model_dir}/data"):
+        return rows, LogisticRegressionModel.load(model_dir)
     model = fit_logistic(rows.where(F.col("split") == "train"), features)
-    model_dir = model_dir or f"{work_dir(spark, 'popularity_model')}/model"
     model.write().overwrite().save(model_dir)
     return rows, model
 

@@ -71,7 +71,9 @@ def classed_artists(socials: DataFrame, tracks: DataFrame, q: float = 0.9) -> Da
     t = exact_quantile_value(joined, "follower_count", q).cast("long")
     cls = (F.when(F.col("follower_count") > t, F.lit("popular"))
            .when(F.col("follower_count") <= t, F.lit("not popular")))
-    return joined.select("artist_id", "follower_count", *PLOT_COLUMNS, cls.alias("popularity_class"))
+    # Materialised: the distribution tables read these rows several times.
+    return materialize(joined.select("artist_id", "follower_count", *PLOT_COLUMNS,
+                                     cls.alias("popularity_class")))
 
 
 def audio_by_popularity(spark: SparkSession, base_dir: str, q: float = 0.9) -> DataFrame:

@@ -40,6 +40,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times).
+
+    Equal digests mean the files were not replaced, so a result derived from
+    them (a fitted model, say) can be reused.
+    """
+    import hashlib
+
+    h = hashlib.sha1()
+    for path in paths:
+        p, fs = _fs(spark, path)
+        if not fs.exists(p):
+            h.update(f"{path}:missing".encode())
+            continue
+        it = fs.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """A folder written by Spark's committer that finished (``_SUCCESS`` present)."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
