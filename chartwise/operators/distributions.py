@@ -83,8 +83,9 @@ def class_density(df: DataFrame, columns: Sequence[str], class_col: str, points:
     Bandwidth h = s * n^(-1/5) (Scott's rule with the sample deviation s);
     the grid runs from min - 3h to max + 3h in ``points`` equal steps. A class
     with fewer than two values or no spread gets no rows. Each value
-    contributes to every grid point, so the work is linear in the rows and the
-    partial sums per (column, class, point) are combined before the shuffle.
+    contributes to the grid points within its reach (see below), so the work
+    is linear in the rows, and the partial sums per (column, class, point)
+    are combined before the shuffle.
     """
     values = _long(df.where(F.col(class_col).isNotNull()), columns, [class_col])
     stats = (values.groupBy("column_name", class_col)
@@ -95,11 +96,25 @@ def class_density(df: DataFrame, columns: Sequence[str], class_col: str, points:
     start = F.col("lo") - 3 * F.col("h")
     step = (F.col("hi") - F.col("lo") + 6 * F.col("h")) / (points - 1)
     norm = 1.0 / math.sqrt(2 * math.pi)
-    grid = (values.join(F.broadcast(stats), ["column_name", class_col])
-            .select("column_name", class_col, "x", "h", "n", start.alias("a"), step.alias("step"),
-                    F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")))
+    # A grid point more than 40 bandwidths from a value gets exp(-800) from
+    # it, which is exactly 0.0 in double precision, so each value is paired
+    # only with the grid points within that reach: the sums are unchanged and
+    # the work per value no longer grows with the number of points.
+    reach = 40 * F.col("h")
+    first = F.greatest(F.lit(1), (F.ceil((F.col("x") - reach - F.col("a")) / F.col("step")) + 1).cast("int"))
+    last = F.least(F.lit(points), (F.floor((F.col("x") + reach - F.col("a")) / F.col("step")) + 1).cast("int"))
+    near = (values.join(F.broadcast(stats), ["column_name", class_col])
+            .select("column_name", class_col, "x", "h", "n", start.alias("a"), step.alias("step")))
+    grid = near.select("column_name", class_col, "x", "h", "n", "a", "step",
+                       F.explode(F.sequence(first, F.greatest(first, last))).alias("point")
+                       ).where(F.col("point") <= last)
     gx = F.col("a") + (F.col("point") - 1) * F.col("step")
     z = (gx - F.col("x")) / F.col("h")
     kernel = F.exp(-(z * z) / 2) * norm / F.col("h")
-    return (grid.groupBy("column_name", class_col, "point")
-            .agg(F.first(gx).alias("x"), (F.sum(kernel) / F.first("n")).alias("density")))
+    sums = grid.groupBy("column_name", class_col, "point").agg(F.sum(kernel).alias("s"))
+    # Every grid point gets a row, also one that no value reaches.
+    all_points = stats.select("column_name", class_col, "n", start.alias("a"), step.alias("step"),
+                              F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    return (all_points.join(sums, ["column_name", class_col, "point"], "left")
+            .select("column_name", class_col, "point", gx.alias("x"),
+                    (F.coalesce(F.col("s"), F.lit(0.0)) / F.col("n")).alias("density")))

@@ -1,0 +1,56 @@
+"""Catalogue tables and outside databases.
+
+Catalogue tables are the default target: ``replace_table`` and
+``append_table`` write Parquet-backed tables, optionally at an explicit
+(shared) location. The JDBC variants write to or read from an outside
+database in batches of ``batchsize`` rows per insert, with reads split by a
+numeric column's bounds across ``partitions`` tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def replace_table(df: DataFrame, name: str, path: str | None = None) -> None:
+    """Replace catalogue table ``name`` with the rows of ``df``."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+
+
+def append_table(df: DataFrame, name: str, path: str | None = None) -> None:
+    """Append ``df`` to catalogue table ``name``, creating it when absent."""
+    writer = df.write.mode("append").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def read_query(spark: SparkSession, sql: str) -> DataFrame:
+    """The result of SQL over the catalogue's tables and views."""
+    return spark.sql(sql)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
+               batchsize: int = 10_000, properties: dict | None = None) -> None:
+    """Write ``df`` to an outside database table, ``batchsize`` rows per insert."""
+    (df.write.mode(mode).format("jdbc")
+     .options(url=url, dbtable=table, batchsize=str(batchsize), **(properties or {}))
+     .save())
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, column: str | None = None,
+              lower: int | None = None, upper: int | None = None, partitions: int = 1,
+              properties: dict | None = None) -> DataFrame:
+    """Read an outside table, split into ``partitions`` ranges of ``column``."""
+    reader = spark.read.format("jdbc").options(url=url, dbtable=table, **(properties or {}))
+    if column is not None:
+        reader = reader.options(partitionColumn=column, lowerBound=str(lower), upperBound=str(upper),
+                                numPartitions=str(partitions))
+    return reader.load()

@@ -138,3 +138,42 @@ def test_top_k_and_row_range(spark):
     assert sorted((r.position, r.v) for r in rng) == [(i, i) for i in range(10, 15)]
     tail = row_range(df, [F.asc("v")], 45, 100).collect()
     assert sorted(r.v for r in tail) == [45, 46, 47, 48, 49]
+
+
+def test_top_k_large_path(spark, monkeypatch):
+    import chartwise.operators.ordering as ordering
+
+    monkeypatch.setattr(ordering, "MERGE_TOP_K", 2)
+    df = spark.createDataFrame([(i,) for i in range(30)], "v int").repartition(4)
+    got = [(r.rank, r.v) for r in ordering.top_k(df, [F.desc("v")], 5).orderBy("rank").collect()]
+    assert got == [(1, 29), (2, 28), (3, 27), (4, 26), (5, 25)]
+
+
+def test_merge_frames_matches_null_keys(spark):
+    from chartwise.operators.relational import merge_frames
+
+    a = spark.createDataFrame([(None, 1), ("k", 2)], "k string, v int")
+    b = spark.createDataFrame([(None, 3), ("k", 4), ("z", 5)], "k string, v int")
+    got = sorted((r.k or "", r.v_x, r.v_y) for r in merge_frames(a, b, ["k"]).collect())
+    assert got == [("", 1, 3), ("k", 2, 4)]
+    assert a.join(b, "k").count() == 1
+
+
+def test_complete_groups_and_missing(spark):
+    import math as m
+
+    from chartwise.operators.relational import complete_groups, normalize_missing
+
+    g = spark.createDataFrame([("b", 2.0)], "label string, v double")
+    rows = complete_groups(g, "label", ["a", "b", "c"]).collect()
+    assert [(r.ordinal, r.label, r.v) for r in rows] == [(1, "a", None), (2, "b", 2.0), (3, "c", None)]
+    df = spark.createDataFrame([(float("nan"),), (1.0,)], "x double")
+    assert [r.x for r in normalize_missing(df).collect()] == [None, 1.0]
+    assert not m.isnan(1.0)
+
+
+def test_apply_scalar(spark):
+    from chartwise.functions.udf import apply_scalar
+
+    df = spark.createDataFrame([("ab",), (None,)], "s string")
+    assert [r[0] for r in df.select(apply_scalar("s", lambda v: v.upper())).collect()] == ["AB", None]
