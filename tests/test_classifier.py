@@ -16,7 +16,7 @@ def test_matches_sql(spark, name, scale):
 
 
 def newton_logistic(x, y, c_=1.0, tol=1e-13):
-    """Reference solution of the L2 (C = c_) logistic objective, intercept unpenalised."""
+    """Newton solution of the L2 (C = c_) logistic objective, intercept unpenalised."""
     xa = np.hstack([np.ones((len(x), 1)), x])
     w = np.zeros(xa.shape[1])
     pen = np.r_[0.0, np.ones(xa.shape[1] - 1)] / c_
