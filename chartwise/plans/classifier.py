@@ -28,6 +28,9 @@ from chartwise.sources.tables import Tables, table_path
 ACCOUNT_FEATURES = ("tweets", "following", "followers", "likes", "media", "verified")
 WITH_CATALOG = (*ACCOUNT_FEATURES, "catalog_follower_ct")
 ROWS_PER_PARTITION = 1_000_000
+# Names the rule of ``split_rows``; saved models are keyed by it, so a change
+# of rule never reuses a model fitted on another split.
+SPLIT_RULE = "artist-hash-quantile"
 TRAINING_COLUMNS = ("username", "artist_id", "observation_ct", *ACCOUNT_FEATURES,
                     "catalog_follower_ct", "popular")
 
@@ -58,15 +61,19 @@ def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_rows(rows: DataFrame, test_share: float = 0.2, seed: int = 0) -> DataFrame:
-    """Add ``split``: 'test' or 'train', decided by a hash of (seed, artist_id).
-
-    All rows of one artist share a side, and the same seed gives the same
-    split on any cluster layout, because the decision depends only on the
-    row's own artist_id. Not stratified.
+    """Add ``split``: 'test' or 'train', decided per artist_id.
+
+    Each artist gets a pseudo-random number from a hash of (seed,
+    artist_id); the artists whose number is at or below the exact
+    ``test_share`` quantile of those numbers form the test side. So all rows
+    of one artist share a side, the test side holds ``test_share`` of the
+    artists up to rounding, and the same seed gives the same split on any
+    cluster layout. Not stratified.
     """
-    h = F.xxhash64(F.lit(seed), F.col("artist_id"))
-    u = F.pmod(h, F.lit(1 << 30)) / float(1 << 30)
-    return rows.withColumn("split", F.when(u < test_share, F.lit("test")).otherwise(F.lit("train")))
+    u = (F.pmod(F.xxhash64(F.lit(seed), F.col("artist_id")), F.lit(1 << 52)) / float(1 << 52)).alias("_u")
+    per_artist = rows.select("artist_id").distinct().select(u)
+    cut = exact_quantile_value(per_artist, "_u", test_share)
+    return rows.withColumn("split", F.when(u <= cut, F.lit("test")).otherwise(F.lit("train")))
 
 
 def train_test_split(spark: SparkSession, base_dir: str, test_share: float = 0.2,
@@ -141,7 +148,8 @@ def _model_folder(spark: SparkSession, base_dir: str, features, test_share: floa
     from chartwise.sources.store import fingerprint
 
     files = fingerprint(spark, [table_path(base_dir, "artist_socials"), table_path(base_dir, "twitter")])
-    key = hashlib.sha1(f"{base_dir}|{','.join(features)}|{test_share}|{seed}|{files}".encode()).hexdigest()
+    key = hashlib.sha1(
+        f"{SPLIT_RULE}|{base_dir}|{','.join(features)}|{test_share}|{seed}|{files}".encode()).hexdigest()
     return f"{checkpoint_root(spark)}/chartwise/popularity_model/{key[:20]}"
 
 
