@@ -79,3 +79,37 @@ def classed_artists(socials: DataFrame, tracks: DataFrame, q: float = 0.9) -> Da
 def audio_by_popularity(spark: SparkSession, base_dir: str, q: float = 0.9) -> DataFrame:
     t = Tables(spark, base_dir)
     return classed_artists(t.artist_socials, t.tracks, q)
+
+
+def verified_follower_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artist followers of linked accounts, verified against not verified.
+
+    Over the linked rows of ``social_influence``: per value of verified, the
+    linked rows, their mean artist follower count, and exact quartiles of it.
+    Each verification value becomes its own column, so the quartiles of both
+    groups come from one pass of the exact quantile method.
+    """
+    from chartwise.operators.quantiles import exact_quantiles_by_column
+
+    t = Tables(spark, base_dir)
+    linked = materialize(linked_accounts(t.artist_socials, t.twitter).select("follower_count", "verified"))
+    counts = linked.groupBy("verified").agg(F.count("*").alias("rows"),
+                                           F.avg("follower_count").alias("mean_followers"))
+    by_value = linked.select(*[F.when(F.col("verified") == v, F.col("follower_count")).alias(f"v{v}")
+                               for v in (0, 1)])
+    qs = (exact_quantiles_by_column(by_value, ["v0", "v1"], [0.25, 0.5, 0.75])
+          .groupBy("column_name")
+          .agg(*[F.max(F.when(F.col("q") == q, F.col("value"))).alias(name)
+                 for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
+          .select(F.substring("column_name", 2, 1).cast("int").alias("verified"), "p25", "p50", "p75"))
+    return (counts.join(qs, "verified", "left")
+            .select("verified", "rows", "mean_followers", "p25", "p50", "p75"))
+
+
+def catalog_size_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson r between catalogue size and followers over the catalogue rows."""
+    from chartwise.plans.catalog import catalog_rows
+
+    t = Tables(spark, base_dir)
+    rows = catalog_rows(t.artist_socials, t.twitter, t.albums, t.tracks)
+    return correlation_matrix(rows, ("total_tracks", "follower_count"))
