@@ -64,9 +64,10 @@ def pairwise_density(df: DataFrame, columns: Sequence[str], class_col: str, bins
     ranges = df.agg(F.struct(*[F.struct(F.min(F.col(c).cast("double")).alias("lo"),
                                         F.max(F.col(c).cast("double")).alias("hi")).alias(c)
                                for c in cols])).scalar()
-    binned = df.select(class_col, *[
+    r = F.col("_ranges")
+    binned = df.select(class_col, *cols, ranges.alias("_ranges")).select(class_col, *[
         F.when(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")),
-               bin_of(F.col(c).cast("double"), ranges[c]["lo"], ranges[c]["hi"], bins)).alias(f"_b_{c}")
+               bin_of(F.col(c).cast("double"), r[c]["lo"], r[c]["hi"], bins)).alias(f"_b_{c}")
         for c in cols])
     pairs = F.array(*[F.struct(F.lit(a).alias("col_x"), F.lit(b).alias("col_y"),
                                F.col(f"_b_{a}").alias("bin_x"), F.col(f"_b_{b}").alias("bin_y"))

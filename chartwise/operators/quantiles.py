@@ -110,9 +110,10 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
     """One row per q: ``q``, ``value`` (interpolated, exact) and ``n``.
 
     Nulls and NaN are skipped. With no values, ``value`` is null and n is 0.
-    The single-column form keeps n and the cut points in one scalar
-    subquery, so no join is needed: the plan is the sketch aggregation, one
-    counting shuffle, the window over the bracket, and a one-row merge.
+    The single-column form computes n and the cut points in one scalar
+    subquery, attached once as a column, so no join is needed: the plan is
+    the sketch aggregation, one counting shuffle, the window over the
+    bracket, and a one-row merge.
     """
     probs = [float(q) for q in probs]
     values = _values(df, column)
@@ -123,21 +124,23 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
     stats = values.agg(F.struct(
         F.count("*").alias("n"), F.min("x").alias("lo_all"), F.max("x").alias("hi_all"),
         F.percentile_approx("x", cut_probs, accuracy).alias("cuts"))).scalar()
-    n = stats["n"]
-    sketch_ok = n >= accuracy
+    s = F.col("_s")
+    sketch_ok = s["n"] >= accuracy
     per_q = [F.struct(F.lit(i).alias("qi"),
-                      F.when(sketch_ok, stats["cuts"][2 * i]).otherwise(stats["lo_all"]).alias("lo"),
-                      F.when(sketch_ok, stats["cuts"][2 * i + 1]).otherwise(stats["hi_all"]).alias("hi"))
+                      F.when(sketch_ok, s["cuts"][2 * i]).otherwise(s["lo_all"]).alias("lo"),
+                      F.when(sketch_ok, s["cuts"][2 * i + 1]).otherwise(s["hi_all"]).alias("hi"))
              for i in range(len(probs))]
-    tagged = (values.select("x", F.explode(F.array(*per_q)).alias("b"))
+    tagged = (values.select("x", stats.alias("_s"))
+              .select("x", s["n"].alias("n"), F.explode(F.array(*per_q)).alias("b"))
               .where(F.col("x") <= F.col("b.hi"))
-              .select(F.col("b.qi").alias("qi"), (F.col("x") < F.col("b.lo")).alias("below"),
+              .select(F.col("b.qi").alias("qi"), "n", (F.col("x") < F.col("b.lo")).alias("below"),
                       F.when(F.col("x") >= F.col("b.lo"), F.col("x")).alias("v")))
-    counts = tagged.groupBy("qi", "below", "v").agg(F.count("*").alias("c"))
+    counts = tagged.groupBy("qi", "below", "v").agg(F.count("*").alias("c"), F.max("n").alias("n"))
     w = (Window.partitionBy("qi").orderBy(F.desc("below"), F.asc("v"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = counts.withColumn("end", F.sum("c").over(w)).withColumn("start", F.col("end") - F.col("c"))
 
+    n = F.col("n")
     q_arr = F.array(*[F.lit(q) for q in probs])
     pos = F.element_at(q_arr, F.col("qi") + 1) * (n - 1)
     r0 = F.floor(pos)
@@ -146,21 +149,24 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
     hit0 = inside & (F.col("start") <= r0) & (r0 < F.col("end"))
     hit1 = inside & (F.col("start") <= r1) & (r1 < F.col("end"))
     # At most two rows per q survive; one global aggregation gathers them.
-    hits = ranked.where(hit0 | hit1).select("qi", F.when(hit0, F.col("v")).alias("v0"),
+    # With no values at all it still gives one row, with n null.
+    hits = ranked.where(hit0 | hit1).select("qi", "n", F.when(hit0, F.col("v")).alias("v0"),
                                               F.when(hit1, F.col("v")).alias("v1"))
-    found = hits.agg(*[F.struct(F.max(F.when(F.col("qi") == i, F.col("v0"))).alias("v0"),
-                                F.max(F.when(F.col("qi") == i, F.col("v1"))).alias("v1")).alias(f"q{i}")
-                       for i in range(len(probs))])
+    found = hits.agg(F.max("n").alias("n"), *[
+            F.struct(F.max(F.when(F.col("qi") == i, F.col("v0"))).alias("v0"),
+                     F.max(F.when(F.col("qi") == i, F.col("v1"))).alias("v1")).alias(f"q{i}")
+            for i in range(len(probs))])
+    total = F.coalesce(F.col("n"), stats["n"])
     rows = []
     for i, q in enumerate(probs):
         v0, v1 = F.col(f"q{i}.v0"), F.col(f"q{i}.v1")
-        p_i = F.lit(q) * (n - 1)
+        p_i = F.lit(q) * (total - 1)
         frac = p_i - F.floor(p_i)
         value = F.when(frac == 0, v0).otherwise(v0 + frac * (v1 - v0))
         checked = F.when(v0.isNull() | v1.isNull(),
                          F.raise_error(F.lit("quantile bracket missed; raise the accuracy"))).otherwise(value)
-        rows.append(F.struct(F.lit(q).alias("q"), F.when(n > 0, checked).cast("double").alias("value"),
-                             n.cast("long").alias("n")))
+        rows.append(F.struct(F.lit(q).alias("q"), F.when(total > 0, checked).cast("double").alias("value"),
+                             total.cast("long").alias("n")))
     return found.select(F.inline(F.array(*rows)))
 
 
@@ -209,4 +215,5 @@ def quantile_band(df: DataFrame, column: str, lo: float = 0.85, hi: float = 0.95
     """Rows with the lo-quantile <= ``column`` <= the hi-quantile, both ends included."""
     qs = exact_quantiles(df, column, [lo, hi], accuracy)
     bounds = qs.agg(F.struct(F.min("value").alias("lo"), F.max("value").alias("hi"))).scalar()
-    return df.where(F.col(column).between(bounds["lo"], bounds["hi"]))
+    b = F.col("_bounds")
+    return df.withColumn("_bounds", bounds).where(F.col(column).between(b["lo"], b["hi"])).drop("_bounds")

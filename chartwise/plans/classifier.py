@@ -162,7 +162,8 @@ def _trained(spark: SparkSession, base_dir: str, features, test_share: float, se
     """
     from chartwise.sources.store import is_complete
 
-    rows = split_rows(popularity_training_set(spark, base_dir), test_share, seed)
+    # Materialised: fitting, scoring and evaluation all read the split rows.
+    rows = materialize(split_rows(popularity_training_set(spark, base_dir), test_share, seed))
     model_dir = model_dir or _model_folder(spark, base_dir, features, test_share, seed)
     if is_complete(spark, f"{model_dir}/data"):
         return rows, LogisticRegressionModel.load(model_dir)

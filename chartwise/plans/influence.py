@@ -68,9 +68,10 @@ def classed_artists(socials: DataFrame, tracks: DataFrame, q: float = 0.9) -> Da
     toward zero; a null follower count has a null class.
     """
     joined = materialize(artist_audio_followers(socials, tracks, PLOT_COLUMNS))
-    t = exact_quantile_value(joined, "follower_count", q).cast("long")
+    t = F.col("_t")
     cls = (F.when(F.col("follower_count") > t, F.lit("popular"))
            .when(F.col("follower_count") <= t, F.lit("not popular")))
+    joined = joined.withColumn("_t", exact_quantile_value(joined, "follower_count", q).cast("long"))
     # Materialised: the distribution tables read these rows several times.
     return materialize(joined.select("artist_id", "follower_count", *PLOT_COLUMNS,
                                      cls.alias("popularity_class")))

@@ -42,8 +42,8 @@ def popular_artists(spark: SparkSession, base_dir: str, q: float = 0.9) -> DataF
     """Artists whose follower count is strictly above the exact q-quantile."""
     per_artist = materialize(artist_followers(Tables(spark, base_dir).artist_socials))
     t = exact_quantile_value(per_artist, "follower_count", q)
-    return per_artist.where(F.col("follower_count") > t).select(
-        "artist_id", "follower_count", t.alias("threshold"))
+    return (per_artist.withColumn("threshold", t).where(F.col("follower_count") > F.col("threshold"))
+            .select("artist_id", "follower_count", "threshold"))
 
 
 def band(artists: DataFrame, lo: float = 0.85, mid: float = 0.9, hi: float = 0.95) -> DataFrame:
@@ -58,8 +58,10 @@ def band(artists: DataFrame, lo: float = 0.85, mid: float = 0.9, hi: float = 0.9
         F.max(F.when(F.col("q") == lo, F.col("value"))).alias("lo"),
         F.max(F.when(F.col("q") == mid, F.col("value"))).alias("mid"),
         F.max(F.when(F.col("q") == hi, F.col("value"))).alias("hi"))).scalar()
-    return artists.where(F.col("follower_count").between(cuts["lo"], cuts["hi"])).withColumn(
-        "p90_whole", cuts["mid"].cast("long"))
+    c = F.col("_cuts")
+    return (artists.withColumn("_cuts", cuts)
+            .where(F.col("follower_count").between(c["lo"], c["hi"]))
+            .withColumn("p90_whole", c["mid"].cast("long")).drop("_cuts"))
 
 
 def popularity_band(spark: SparkSession, base_dir: str, max_track: int = 500,
