@@ -72,3 +72,13 @@ def track_features(payloads: DataFrame) -> DataFrame:
 def is_readable(payload: Column | str, key: str) -> Column:
     """True when the body is valid JSON holding an array under top-level ``key``."""
     return top_array(parsed(payload), key).isNotNull()
+
+
+def rows_as_json(df: DataFrame) -> DataFrame:
+    """One JSON text column ``json`` per row, holding every column of the row."""
+    return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("json"))
+
+
+def json_as_rows(df: DataFrame, column: str, schema) -> DataFrame:
+    """The inverse of ``rows_as_json``: parse ``column`` with ``schema`` into columns."""
+    return df.select(F.from_json(F.col(column), schema).alias("_r")).select("_r.*")

@@ -77,3 +77,11 @@ def test_flatten_edge_cases(spark):
     assert rows["t1"].artist_id == "p" and rows["t1"].track_name == " Tab\there "
     assert rows["t1"].duration_ms == 5 and rows["t1"].explicit is True and rows["t1"].isrc is None
     assert rows["t2"].artist_id is None
+
+
+def test_json_records_round_trip(spark):
+    from chartwise.functions.payloads import json_as_rows, rows_as_json
+
+    tracks = spark.read.schema(TRACKS).parquet(f"{data_dir('odd')}/tracks.parquet")
+    back = json_as_rows(rows_as_json(tracks), "json", TRACKS)
+    assert back.exceptAll(tracks).count() == 0 and tracks.exceptAll(back).count() == 0
