@@ -7,8 +7,11 @@ A micro-batch with id N:
 1. writes its unreadable response rows to ``quarantine/part=N``;
 2. lands its flattened album tracks and its parsed features under
    ``landing_tracks/part=N`` and ``landing_features/part=N``;
-3. finds the newly completed tracks, the new tracks joined to every landed
-   feature plus every earlier track joined to the new features, keeps one
+3. keeps, in ``pending_tracks/part=N``, the tracks (earlier backlog plus
+   new) that still have no feature, so later micro-batches read only that
+   backlog rather than every track ever landed;
+4. finds the newly completed tracks, the new tracks joined to every landed
+   feature plus the earlier backlog joined to the new features, keeps one
    row per (track_id, album_id, artist_id), removes keys already stored,
    and writes the rest to ``stored/part=N``.
 
@@ -52,11 +55,23 @@ def _read_parts(spark: SparkSession, folder: str, schema, upto: str, include: bo
     return spark.read.schema(schema).parquet(*[f"{folder}/part={p}" for p in sorted(keep)])
 
 
+def _latest_part(spark: SparkSession, folder: str, schema, before: str) -> DataFrame:
+    """The newest complete ``part=...`` folder before ``before`` (empty if none)."""
+    from chartwise.sources.store import list_names
+
+    parts = sorted(n.split("=", 1)[1] for n in list_names(spark, folder) if n.startswith("part="))
+    parts = [p for p in parts if p < before and is_complete(spark, f"{folder}/part={p}")]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/part={parts[-1]}")
+
+
 def stream_ingest_tracks(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int = 1) -> DataFrame:
     """Run the streaming collection job over everything available; return the stored table."""
     root = out_dir or work_dir(spark, "stream_ingest_tracks")
     stored_dir, tracks_dir, feats_dir = f"{root}/stored", f"{root}/landing_tracks", f"{root}/landing_features"
+    pending_dir = f"{root}/pending_tracks"
 
     base = f"{stored_dir}/part={BASE}"
     if not is_complete(spark, base):
@@ -91,8 +106,15 @@ def stream_ingest_tracks(spark: SparkSession, base_dir: str, out_dir: str | None
 
         new_t = spark.read.schema(track_schema).parquet(f"{tracks_dir}/part={part}")
         new_f = spark.read.schema(feat_schema).parquet(f"{feats_dir}/part={part}")
-        old_t = _read_parts(spark, tracks_dir, track_schema, part, include=False)
         all_f = _read_parts(spark, feats_dir, feat_schema, part, include=True)
+        # Earlier tracks that matched a feature are stored already, and a
+        # later copy of that feature is equal, so only the backlog of tracks
+        # still without features can meet the new features.
+        old_t = _latest_part(spark, pending_dir, track_schema, part)
+        feature_ids = all_f.select("track_id").where(F.col("track_id").isNotNull()).distinct()
+        backlog = old_t.unionByName(new_t)
+        backlog.join(feature_ids, "track_id", "left_anti").write.mode("overwrite").parquet(
+            f"{pending_dir}/part={part}")
 
         def joined(tr: DataFrame, fe: DataFrame) -> DataFrame:
             fe = any_row_per_key(fe.drop("batch_id", "chunk_no", "fetched_at")
