@@ -36,3 +36,13 @@ def track_bin_label(value: Column | str, edges: tuple[int, ...] = TRACK_BIN_EDGE
     for i, label in enumerate(labels, start=1):
         expr = expr.when(index == i, F.lit(label))
     return expr
+
+
+def release_decade(year: Column | str) -> Column:
+    """First year of the decade of a release year: 1994 -> 1990.
+
+    Album rows use year 0 when the release date is unknown, so a year of zero
+    or below, like a null year, gives null.
+    """
+    year = F.col(year) if isinstance(year, str) else year
+    return F.when(year > 0, year - F.pmod(year, F.lit(10)))

@@ -6,15 +6,16 @@ The three analyses built on it ask how catalogue size relates to popularity:
 how many artists fall in each track-count bin (``track_bin_distribution``),
 the mean followers of popular artists per bin (``followers_by_track_bin``,
 the flagship table), and the most-followed artists with a single track
-(``top_artists_by_track_count``).
+(``top_artists_by_track_count``), and whether older catalogues carry more
+followers (``artist_profile_by_year``, ``followers_by_release_decade``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartwise.functions.bins import TRACK_BIN_EDGES, track_bin_index, track_bin_labels
+from chartwise.functions.bins import TRACK_BIN_EDGES, release_decade, track_bin_index, track_bin_labels
 from chartwise.operators.ordering import top_k
 from chartwise.operators.quantiles import exact_quantile_value
 from chartwise.session import materialize
@@ -103,3 +104,58 @@ def top_artists_by_track_count(spark: SparkSession, base_dir: str, tracks: int =
     t = Tables(spark, base_dir)
     return top_by_followers_with_tracks(
         catalog_rows(t.artist_socials, t.twitter, t.albums, t.tracks), tracks, top)
+
+
+def catalog_by_decade(albums: DataFrame, socials: DataFrame) -> DataFrame:
+    """One row per (artist, release decade): album rows, tracks, catalogue share, followers.
+
+    Album rows are reduced to one row per (artist, decade) with a map-side
+    partial aggregation before anything else, so an artist owning a third of
+    all album rows is a handful of rows from then on; the share window then
+    sees at most one row per decade for each artist. Followers are the
+    artist's largest follower_count, joined by artist id (null when the
+    artist has no snapshot). Repeated album rows count again, as in the
+    catalogue totals; null years and placeholder years form the null decade.
+    """
+    per_decade = (albums.groupBy("artist_id", release_decade("year").alias("decade"))
+                  .agg(F.count("*").alias("album_rows"),
+                       F.sum("track_count").cast("long").alias("total_tracks")))
+    artist_total = F.sum("total_tracks").over(Window.partitionBy("artist_id"))
+    shares = per_decade.withColumn(
+        "catalogue_share", F.when(artist_total > 0, F.col("total_tracks") / artist_total))
+    return (shares.join(max_followers(socials), "artist_id", "left")
+            .select("artist_id", "decade", "album_rows", "total_tracks", "catalogue_share",
+                    "follower_count"))
+
+
+def artist_profile_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return catalog_by_decade(t.albums, t.artist_socials)
+
+
+def followers_by_debut(albums: DataFrame, socials: DataFrame, q: float = 0.9) -> DataFrame:
+    """Per debut decade: artists, mean followers, and how many are popular.
+
+    An artist's debut decade is the decade of its earliest album with a known
+    release year. The population is the artists with a debut decade and a
+    known follower count; popular means strictly above that population's
+    exact q-quantile of followers. Each artist counts once, in one decade.
+    """
+    debut = (albums.where(F.col("artist_id").isNotNull())
+             .groupBy("artist_id").agg(F.min(release_decade("year")).alias("debut_decade"))
+             .where(F.col("debut_decade").isNotNull()))
+    population = materialize(
+        debut.join(max_followers(socials).where(F.col("follower_count").isNotNull()), "artist_id"))
+    threshold = exact_quantile_value(population, "follower_count", q)
+    popular = F.col("follower_count") > threshold
+    return (population.groupBy("debut_decade")
+            .agg(F.count("*").alias("artists"),
+                 F.avg("follower_count").alias("mean_followers"),
+                 F.count_if(popular).alias("popular_artists"))
+            .withColumn("popular_share", F.col("popular_artists") / F.col("artists"))
+            .orderBy("debut_decade"))
+
+
+def followers_by_release_decade(spark: SparkSession, base_dir: str, q: float = 0.9) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return followers_by_debut(t.albums, t.artist_socials, q)

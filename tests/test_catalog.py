@@ -2,12 +2,15 @@
 
 import pytest
 
+from chartwise.functions.bins import release_decade
 from chartwise.plans import catalog
+from chartwise.schemas import ALBUMS, ARTIST_SOCIALS
 from tests.conftest import check_against_sql, data_dir
 
 
 @pytest.mark.parametrize("name", ["artist_catalog", "followers_by_track_bin",
-                                  "track_bin_distribution", "top_artists_by_track_count"])
+                                  "track_bin_distribution", "top_artists_by_track_count",
+                                  "artist_profile_by_year", "followers_by_release_decade"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_sql(spark, name, scale):
     df = getattr(catalog, name)(spark, data_dir(scale))
@@ -18,3 +21,36 @@ def test_flagship_has_nine_bins(spark):
     rows = catalog.followers_by_track_bin(spark, data_dir("sf0.001")).collect()
     assert [r.bin_order for r in rows] == list(range(1, 10))
     assert rows[0].track_bin == "200+" and rows[-1].track_bin == "1-25"
+
+
+def test_release_decade_edges(spark):
+    df = spark.createDataFrame([(1990,), (1999,), (2000,), (7,), (0,), (-5,), (None,)], "year int")
+    got = [r.d for r in df.select(release_decade("year").alias("d")).collect()]
+    assert got == [1990, 1990, 2000, 0, None, None, None]
+
+
+def test_decade_profile_hand_made(spark):
+    albums = spark.createDataFrame([
+        ("a1", "x", "n", 1995, 10),
+        ("a1", "x", "n", 1995, 10),    # repeated row counts again
+        ("a2", "x", "n", 2003, 20),
+        ("a3", "y", "n", 0, None),     # placeholder year and no track count
+        ("a4", None, "n", 2011, 5),    # album without an artist
+        ("a5", "z", "n", None, 4),
+    ], ALBUMS)
+    socials = spark.createDataFrame([
+        ("x", 100, None, None), ("x", 300, None, None), ("y", None, None, None),
+    ], ARTIST_SOCIALS)
+    rows = {(r.artist_id, r.decade): r for r in catalog.catalog_by_decade(albums, socials).collect()}
+    assert set(rows) == {("x", 1990), ("x", 2000), ("y", None), (None, 2010), ("z", None)}
+    x90 = rows[("x", 1990)]
+    assert (x90.album_rows, x90.total_tracks, x90.follower_count) == (2, 20, 300)
+    assert x90.catalogue_share == pytest.approx(0.5)
+    assert rows[("y", None)].catalogue_share is None
+    assert rows[("y", None)].follower_count is None
+    assert rows[("z", None)].follower_count is None and rows[("z", None)].catalogue_share == 1.0
+
+    by_debut = catalog.followers_by_debut(albums, socials).collect()
+    # Only x has a dated album and a known follower count; it is not above its own p90.
+    assert [(r.debut_decade, r.artists, r.mean_followers, r.popular_artists) for r in by_debut] == [
+        (1990, 1, 300.0, 0)]
