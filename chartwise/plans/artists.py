@@ -52,6 +52,20 @@ def name_pairs(tracks: DataFrame) -> DataFrame:
     return tracks.select("artist_id", "artist_name").distinct()
 
 
+def commonest_name(tracks: DataFrame) -> DataFrame:
+    """One (artist_id, artist_name) row per artist: its commonest spelling.
+
+    The spelling on the most track rows wins; a known name beats a null one,
+    and among equally common names the alphabetically first is kept. Rows are
+    counted per (artist, spelling) with a map-side partial count before the
+    per-artist pick, so an artist with millions of tracks is a few rows by then.
+    """
+    spellings = tracks.groupBy("artist_id", "artist_name").agg(F.count("*").alias("rows"))
+    rank = F.struct(F.col("artist_name").isNull().alias("unknown"), (-F.col("rows")).alias("fewer"),
+                    F.col("artist_name").alias("name"))
+    return spellings.groupBy("artist_id").agg(F.min_by("artist_name", rank).alias("artist_name"))
+
+
 def audio_means(tracks: DataFrame, columns) -> DataFrame:
     """Per artist_id the unweighted mean of each column over non-null values."""
     return tracks.groupBy("artist_id").agg(*[F.avg(c).alias(c) for c in columns])

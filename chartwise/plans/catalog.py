@@ -19,29 +19,36 @@ from chartwise.functions.bins import TRACK_BIN_EDGES, release_decade, track_bin_
 from chartwise.operators.ordering import top_k
 from chartwise.operators.quantiles import exact_quantile_value
 from chartwise.session import materialize
-from chartwise.plans.artists import max_followers, name_pairs, socials_with_known_handle, track_totals
+from chartwise.plans.artists import (commonest_name, max_followers, name_pairs,
+                                     socials_with_known_handle, track_totals)
 from chartwise.sources.tables import Tables
 
 
 def catalog_rows(socials: DataFrame, twitter: DataFrame, albums: DataFrame, tracks: DataFrame,
-                 max_total_tracks: int = 500) -> DataFrame:
+                 max_total_tracks: int = 500, one_name_per_artist: bool = False) -> DataFrame:
     """One row per (artist, name spelling) with followers, total tracks and photo link.
 
     Snapshots are filtered to known handles *before* grouping; per artist the
     largest follower_count and the largest instagram link are taken
     independently. Artists without a track row are absent; an artist with two
-    names in the track table gives two rows.
+    names in the track table gives two rows, and so weighs twice in the
+    thresholds, bins and means built on these rows. With
+    ``one_name_per_artist`` each artist keeps only its commonest spelling and
+    counts once.
     """
     per_artist = max_followers(socials_with_known_handle(socials, twitter), "instagram")
     totals = track_totals(albums).where(F.col("total_tracks") <= max_total_tracks)
+    names = commonest_name(tracks) if one_name_per_artist else name_pairs(tracks)
     return (per_artist.join(totals, "artist_id")
-            .join(name_pairs(tracks), "artist_id")
+            .join(names, "artist_id")
             .select("artist_id", "artist_name", "follower_count", "total_tracks", "instagram"))
 
 
-def artist_catalog(spark: SparkSession, base_dir: str, max_total_tracks: int = 500) -> DataFrame:
+def artist_catalog(spark: SparkSession, base_dir: str, max_total_tracks: int = 500,
+                   one_name_per_artist: bool = False) -> DataFrame:
     t = Tables(spark, base_dir)
-    return catalog_rows(t.artist_socials, t.twitter, t.albums, t.tracks, max_total_tracks)
+    return catalog_rows(t.artist_socials, t.twitter, t.albums, t.tracks, max_total_tracks,
+                        one_name_per_artist)
 
 
 def _bin_frame(spark: SparkSession, descending: bool) -> DataFrame:
@@ -69,9 +76,12 @@ def mean_followers_by_bin(catalog: DataFrame, q: float = 0.9) -> DataFrame:
             .orderBy("bin_order"))
 
 
-def followers_by_track_bin(spark: SparkSession, base_dir: str, q: float = 0.9) -> DataFrame:
+def followers_by_track_bin(spark: SparkSession, base_dir: str, q: float = 0.9,
+                           one_name_per_artist: bool = False) -> DataFrame:
     t = Tables(spark, base_dir)
-    return mean_followers_by_bin(catalog_rows(t.artist_socials, t.twitter, t.albums, t.tracks), q)
+    rows = catalog_rows(t.artist_socials, t.twitter, t.albums, t.tracks,
+                        one_name_per_artist=one_name_per_artist)
+    return mean_followers_by_bin(rows, q)
 
 
 def bin_distribution(catalog: DataFrame, q: float = 0.9) -> DataFrame:
@@ -87,9 +97,12 @@ def bin_distribution(catalog: DataFrame, q: float = 0.9) -> DataFrame:
             .select("bin_order", "track_bin", "popular", "artists"))
 
 
-def track_bin_distribution(spark: SparkSession, base_dir: str, q: float = 0.9) -> DataFrame:
+def track_bin_distribution(spark: SparkSession, base_dir: str, q: float = 0.9,
+                           one_name_per_artist: bool = False) -> DataFrame:
     t = Tables(spark, base_dir)
-    return bin_distribution(catalog_rows(t.artist_socials, t.twitter, t.albums, t.tracks), q)
+    rows = catalog_rows(t.artist_socials, t.twitter, t.albums, t.tracks,
+                        one_name_per_artist=one_name_per_artist)
+    return bin_distribution(rows, q)
 
 
 def top_by_followers_with_tracks(catalog: DataFrame, tracks: int = 1, top: int = 5) -> DataFrame:
@@ -100,10 +113,11 @@ def top_by_followers_with_tracks(catalog: DataFrame, tracks: int = 1, top: int =
 
 
 def top_artists_by_track_count(spark: SparkSession, base_dir: str, tracks: int = 1,
-                               top: int = 5) -> DataFrame:
+                               top: int = 5, one_name_per_artist: bool = False) -> DataFrame:
     t = Tables(spark, base_dir)
-    return top_by_followers_with_tracks(
-        catalog_rows(t.artist_socials, t.twitter, t.albums, t.tracks), tracks, top)
+    rows = catalog_rows(t.artist_socials, t.twitter, t.albums, t.tracks,
+                        one_name_per_artist=one_name_per_artist)
+    return top_by_followers_with_tracks(rows, tracks, top)
 
 
 def catalog_by_decade(albums: DataFrame, socials: DataFrame) -> DataFrame:

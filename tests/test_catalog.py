@@ -54,3 +54,49 @@ def test_decade_profile_hand_made(spark):
     # Only x has a dated album and a known follower count; it is not above its own p90.
     assert [(r.debut_decade, r.artists, r.mean_followers, r.popular_artists) for r in by_debut] == [
         (1990, 1, 300.0, 0)]
+
+
+def test_commonest_name_tie_rules(spark):
+    from chartwise.plans.artists import commonest_name
+
+    tracks = spark.createDataFrame([
+        ("a", "Beta"), ("a", "Alpha"), ("a", "Beta"),          # most rows wins
+        ("b", "Zed"), ("b", "Abe"),                             # tie: alphabetically first
+        ("c", None), ("c", None), ("c", "Known"),               # a known name beats null
+        ("d", None),                                            # only a null name
+        (None, "Nobody"),
+    ], "artist_id string, artist_name string")
+    got = {r.artist_id: r.artist_name for r in commonest_name(tracks).collect()}
+    assert got == {"a": "Beta", "b": "Abe", "c": "Known", "d": None, None: "Nobody"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_one_name_per_artist_against_brute_force(spark, scale):
+    import pandas as pd
+
+    base = data_dir(scale)
+    both = catalog.artist_catalog(spark, base).toPandas()
+    one = catalog.artist_catalog(spark, base, one_name_per_artist=True).toPandas()
+    assert one["artist_id"].is_unique
+    assert set(one["artist_id"]) == set(both["artist_id"])
+
+    tracks = pd.read_parquet(f"{base}/tracks.parquet", columns=["artist_id", "artist_name"])
+    tracks = tracks[tracks["artist_id"].isin(set(one["artist_id"]))]
+    counts = tracks.groupby(["artist_id", "artist_name"], dropna=False).size().reset_index(name="n")
+    expected = {}
+    for artist, group in counts.groupby("artist_id"):
+        ranked = sorted(group.itertuples(), key=lambda r: (pd.isna(r.artist_name), -r.n,
+                                                           "" if pd.isna(r.artist_name) else r.artist_name))
+        expected[artist] = None if pd.isna(ranked[0].artist_name) else ranked[0].artist_name
+    got = {r.artist_id: (None if pd.isna(r.artist_name) else r.artist_name) for r in one.itertuples()}
+    assert got == expected
+
+    per_artist = both.drop_duplicates("artist_id").set_index("artist_id")
+    merged = one.set_index("artist_id").join(per_artist, rsuffix="_all")
+    assert (merged["total_tracks"] == merged["total_tracks_all"]).all()
+    assert merged["follower_count"].fillna(-1).eq(merged["follower_count_all"].fillna(-1)).all()
+
+
+def test_flagship_one_name_option_keeps_nine_bins(spark):
+    rows = catalog.followers_by_track_bin(spark, data_dir("sf0.01"), one_name_per_artist=True).collect()
+    assert [r.track_bin for r in rows][0] == "200+" and len(rows) == 9
