@@ -122,8 +122,14 @@ def stream_ingest_tracks(spark: SparkSession, base_dir: str, out_dir: str | None
             return tr.drop("batch_id", "fetched_at").join(fe, "track_id").select(*TRACK_COLUMNS)
 
         fresh = any_row_per_key(joined(new_t, all_f).unionByName(joined(old_t, new_f)), list(TRACK_KEY))
+        # Fresh rows come from an inner join on track_id, so it is never
+        # null. Only stored keys with one of this micro-batch's track ids can
+        # match: a semi join on those ids (broadcast by Spark when its size
+        # check allows) filters the store while scanning it, so the store's
+        # keys are not shuffled for every micro-batch.
         stored = _read_parts(spark, stored_dir, TRACKS, part, include=False).select(*TRACK_KEY)
-        fresh.join(stored, null_safe_key_condition(fresh, stored, TRACK_KEY), "left_anti").write.mode(
+        touched = stored.join(fresh.select("track_id").distinct(), "track_id", "left_semi")
+        fresh.join(touched, null_safe_key_condition(fresh, touched, TRACK_KEY), "left_anti").write.mode(
             "overwrite").parquet(f"{stored_dir}/part={part}")
 
     run_to_end(albums.unionByName(feats).writeStream.foreachBatch(handle), f"{root}/checkpoint")
