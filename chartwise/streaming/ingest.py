@@ -111,9 +111,13 @@ def stream_ingest_tracks(spark: SparkSession, base_dir: str, out_dir: str | None
         # later copy of that feature is equal, so only the backlog of tracks
         # still without features can meet the new features.
         old_t = _latest_part(spark, pending_dir, track_schema, part)
-        feature_ids = all_f.select("track_id").where(F.col("track_id").isNotNull()).distinct()
         backlog = old_t.unionByName(new_t)
-        backlog.join(feature_ids, "track_id", "left_anti").write.mode("overwrite").parquet(
+        # Only features of tracks in the backlog (which includes the new
+        # tracks) can complete a track; filtering the landed features by
+        # those ids while scanning them keeps the rest out of every shuffle.
+        backlog_ids = backlog.select("track_id").where(F.col("track_id").isNotNull()).distinct()
+        all_f = all_f.join(backlog_ids, "track_id", "left_semi")
+        backlog.join(all_f.select("track_id"), "track_id", "left_anti").write.mode("overwrite").parquet(
             f"{pending_dir}/part={part}")
 
         def joined(tr: DataFrame, fe: DataFrame) -> DataFrame:
