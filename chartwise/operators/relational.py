@@ -36,13 +36,16 @@ def complete_groups(grouped: DataFrame, key: str, labels: Sequence[str],
                     order_name: str = "ordinal") -> DataFrame:
     """Lay grouped rows over a fixed ordered label list; a missing label gets nulls.
 
-    The label list is a parameter (a handful of rows), so it is broadcast to
-    the grouped rows.
+    Groups whose key is not a label are dropped. The label list is a
+    parameter (a handful of rows): it is broadcast to filter the grouped rows
+    while they are scanned, and the few rows left are joined to it, so no
+    explicit broadcast depends on how many groups there are.
     """
     spark = grouped.sparkSession
     frame = spark.createDataFrame([(i, v) for i, v in enumerate(labels, start=1)],
                                   f"{order_name} int, {key} string")
-    return frame.join(F.broadcast(grouped), key, "left").orderBy(order_name)
+    labelled = grouped.join(F.broadcast(frame.select(key)), key, "left_semi")
+    return frame.join(labelled, key, "left").orderBy(order_name)
 
 
 def normalize_missing(df: DataFrame) -> DataFrame:

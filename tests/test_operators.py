@@ -164,7 +164,8 @@ def test_complete_groups_and_missing(spark):
 
     from chartwise.operators.relational import complete_groups, normalize_missing
 
-    g = spark.createDataFrame([("b", 2.0)], "label string, v double")
+    # Groups outside the label list, the null group included, are dropped.
+    g = spark.createDataFrame([("b", 2.0), ("z", 9.0), (None, 1.0)], "label string, v double")
     rows = complete_groups(g, "label", ["a", "b", "c"]).collect()
     assert [(r.ordinal, r.label, r.v) for r in rows] == [(1, "a", None), (2, "b", 2.0), (3, "c", None)]
     df = spark.createDataFrame([(float("nan"),), (1.0,)], "x double")
