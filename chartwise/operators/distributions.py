@@ -87,6 +87,9 @@ def class_density(df: DataFrame, columns: Sequence[str], class_col: str, points:
     contributes to the grid points within its reach (see below), so the work
     is linear in the rows, and the partial sums per (column, class, point)
     are combined before the shuffle.
+
+    ``class_col`` is a label with few values (popular or not, say): the
+    statistics, one row per (column, class), are broadcast to the values.
     """
     values = _long(df.where(F.col(class_col).isNotNull()), columns, [class_col])
     stats = (values.groupBy("column_name", class_col)
