@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartwise.session import work_dir
-from chartwise.sources.store import VersionedTable
+from chartwise.sources.store import VersionedTable, is_complete, list_names
 from chartwise.streaming.sources import run_to_end, stream_table
 
 YEAR_COUNTS = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("rows", T.LongType())])
 BEST_FOLLOWERS = T.StructType([T.StructField("artist_id", T.StringType()),
                                T.StructField("follower_count", T.LongType()),
                                T.StructField("snapshots", T.LongType())])
+CHANGES = T.StructType([*BEST_FOLLOWERS.fields, T.StructField("epoch", T.LongType())])
 
 
 def stream_album_year_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,26 +35,46 @@ def stream_album_year_counts(spark: SparkSession, base_dir: str, out_dir: str |
     return table.read()
 
 
-def upsert(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Rows of ``changes`` replace rows with the same key; other rows stay."""
-    return current.join(changes.select(key), key, "left_anti").unionByName(changes)
+def _complete_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The ``part=...`` folders under ``folder`` that Spark's committer finished."""
+    names = sorted(n for n in list_names(spark, folder) if n.startswith("part="))
+    return [f"{folder}/{n}" for n in names if is_complete(spark, f"{folder}/{n}")]
 
 
-def stream_best_followers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each artist's largest follower count and snapshot count, upserted per micro-batch.
+def latest_per_key(changes: DataFrame, key: str, order: str = "epoch") -> DataFrame:
+    """Each key's row from its latest change; null keys form one group.
+
+    A ``max_by`` aggregation, combined map-side, so a key changed in every
+    micro-batch costs one partial row per partition, not a sorted group.
+    """
+    others = [c for c in changes.columns if c not in (key, order)]
+    latest = changes.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_row"))
+    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
-    The streaming aggregation emits, for the artists a micro-batch touched,
-    their updated totals; ``upsert`` writes them into the keyed table as the
-    version numbered by the micro-batch, reading the previous version, so a
-    replayed micro-batch produces the same version again.
+
+def stream_best_followers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each artist's largest follower count and snapshot count, kept current as snapshots stream in.
+
+    The streaming aggregation holds every artist's running totals in the
+    state store and, in update mode, emits per micro-batch only the artists
+    that micro-batch touched, with their new totals. Each micro-batch writes
+    those rows, tagged with its id, to its own folder ``changes/part=N``, so
+    its work follows the size of the micro-batch rather than of the table,
+    and a replayed micro-batch rewrites the same rows. The current table is
+    each artist's row from its latest change.
     """
     out_dir = out_dir or work_dir(spark, "stream_best_followers")
-    table = VersionedTable(spark, f"{out_dir}/artists", BEST_FOLLOWERS)
+    changes_dir = f"{out_dir}/changes"
     totals = stream_table(spark, base_dir, "artist_socials").groupBy("artist_id").agg(
         F.max("follower_count").alias("follower_count"), F.count("*").alias("snapshots"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        table.write_version(epoch + 1, upsert(table.read_version(epoch), batch, "artist_id"))
+        (batch.select("artist_id", "follower_count", "snapshots", F.lit(epoch).cast("long").alias("epoch"))
+         .write.mode("overwrite").parquet(f"{changes_dir}/part=e{epoch:09d}"))
 
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/checkpoint")
-    return table.read()
+    parts = _complete_parts(spark, changes_dir)
+    if not parts:
+        return spark.createDataFrame([], BEST_FOLLOWERS)
+    changes = spark.read.schema(CHANGES).parquet(*parts)
+    return latest_per_key(changes, "artist_id").select(*BEST_FOLLOWERS.fieldNames())

@@ -62,3 +62,31 @@ def test_stream_ingest_equals_batch(spark, split_dir, tmp_path, files):
 @pytest.mark.parametrize("name", ["stream_album_year_counts", "stream_best_followers"])
 def test_stream_counts_match_sql(spark, name, tmp_path):
     check_against_sql(getattr(counts, name)(spark, data_dir("sf0.01"), str(tmp_path / name)), name)
+
+
+def test_best_followers_picks_up_files_landing_between_runs(spark, tmp_path):
+    src = spark.read.parquet(f"{data_dir('sf0.01')}/artist_socials.parquet")
+    base = tmp_path / "landing"
+    folder = str(base / "artist_socials.parquet")
+    early, late = src.randomSplit([0.6, 0.4], seed=7)
+    early.write.parquet(folder)
+    out = str(tmp_path / "best")
+    counts.stream_best_followers(spark, str(base), out)
+    late.repartition(2).write.mode("append").parquet(folder)
+    got = counts.stream_best_followers(spark, str(base), out)
+    want = src.groupBy("artist_id").agg(F.max("follower_count").alias("follower_count"),
+                                        F.count("*").alias("snapshots"))
+    assert same(got, want)
+    # Later micro-batches wrote only the artists they touched.
+    changes = spark.read.parquet(f"{out}/changes")
+    assert changes.select("epoch").distinct().count() >= 2
+    last = changes.agg(F.max("epoch")).first()[0]
+    assert 0 < changes.where(F.col("epoch") == last).count() < want.count()
+
+
+def test_latest_per_key(spark):
+    changes = spark.createDataFrame(
+        [("a", 1, 1, 0), ("a", 5, 2, 2), ("a", 3, 2, 1), ("b", 2, 1, 1), (None, 7, 1, 0), (None, 8, 2, 3)],
+        "artist_id string, follower_count long, snapshots long, epoch long")
+    got = {r.artist_id: (r.follower_count, r.snapshots) for r in counts.latest_per_key(changes, "artist_id").collect()}
+    assert got == {"a": (5, 2), "b": (2, 1), None: (8, 2)}
