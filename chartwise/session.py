@@ -20,6 +20,10 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (per-artist totals, say) lives in RocksDB off the JVM
+    # heap, so the number of keys is limited by disk, not executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Remove a checkpoint's files once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
