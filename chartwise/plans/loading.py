@@ -143,11 +143,11 @@ def load_and_reconcile(spark: SparkSession, base_dir: str, table_dir: str | None
     for n, df in sources.items():
         df.write.mode("overwrite").option("path", f"{table_dir}/{n}").saveAsTable(f"{prefix}{n}")
     loaded = {n: spark.table(f"{prefix}{n}") for n in STAGED}
-    reconcile(sources, loaded).write.mode("overwrite").parquet(f"{table_dir}/_checks_result")
-    result = spark.read.parquet(f"{table_dir}/_checks_result")
+    reconcile(sources, loaded).write.mode("overwrite").parquet(f"{table_dir}/_reconciliation")
+    result = spark.read.parquet(f"{table_dir}/_reconciliation")
     failed = result.where(~F.col("ok")).count()
     if failed:
-        raise RuntimeError(f"{failed} reconciliation checks failed; see {table_dir}/_checks_result")
+        raise RuntimeError(f"{failed} reconciliation checks failed; see {table_dir}/_reconciliation")
     return result
 
 
