@@ -40,7 +40,13 @@ def best_row_per_key(df: DataFrame, keys: Sequence[str], metric: str,
 
 
 def first_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row per key in the given order (ties broken arbitrarily)."""
+    """The first row per key in the given order (ties broken arbitrarily).
+
+    Spark plans the ``row_number() = 1`` filter with a partial window group
+    limit before the shuffle: each map task keeps only its first row per key,
+    so a key holding a third of all rows sends one row per task, not all of
+    them, to the final window.
+    """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
