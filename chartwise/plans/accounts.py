@@ -34,9 +34,14 @@ def best_snapshot_per_artist(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def best_accounts(twitter: DataFrame) -> DataFrame:
-    """Per account id (nulls one group) the snapshot with the most followers, null first."""
+    """Per account id (nulls one group) the snapshot with the most followers, null first.
+
+    Only the returned columns are read: ties on followers are broken by the
+    largest username, then following, likes, tweets and verified, so the
+    scan skips the free-text columns (bio, location, links) entirely.
+    """
     cols = ["id", "username", "followers", "following", "likes", "tweets", "verified"]
-    return best_row_per_key(twitter, ["id"], "followers", nulls_first=True).select(*cols)
+    return best_row_per_key(twitter.select(*cols), ["id"], "followers", nulls_first=True)
 
 
 def best_snapshot_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,8 +88,9 @@ def link_accounts(artists: DataFrame, twitter: DataFrame) -> DataFrame:
     join on username is case-sensitive and pairs multiply.
     """
     metrics = ["followers", "following", "likes", "tweets", "verified"]
-    accounts = (best_row_per_key(twitter.where(F.col("id").isNotNull()), ["id"], "followers")
-                .select("id", "username", *metrics).na.drop(subset=["username", *metrics]))
+    accounts = (best_row_per_key(twitter.where(F.col("id").isNotNull()).select("id", "username", *metrics),
+                                 ["id"], "followers")
+                .na.drop(subset=["username", *metrics]))
     linked = artists.where(F.col("username").isNotNull()).select("artist_id", "username", "follower_count")
     return (linked.join(accounts, "username")
             .select("artist_id", "username", "follower_count", F.col("id").alias("account_id"), *metrics))

@@ -1,4 +1,5 @@
--- Per account id (nulls one group) the snapshot with the most followers, null first.
+-- Per account id (nulls one group) the snapshot with the most followers, null first;
+-- ties go to the largest username, then following, likes, tweets and verified.
 SELECT id, username, followers, following, likes, tweets, verified FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY followers DESC NULLS FIRST, name DESC NULLS LAST, username DESC NULLS LAST, bio DESC NULLS LAST, location DESC NULLS LAST, url DESC NULLS LAST, join_date DESC NULLS LAST, join_time DESC NULLS LAST, tweets DESC NULLS LAST, following DESC NULLS LAST, likes DESC NULLS LAST, media DESC NULLS LAST, private DESC NULLS LAST, verified DESC NULLS LAST, profile_image_url DESC NULLS LAST, background_image DESC NULLS LAST) AS rn FROM twitter)
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY followers DESC NULLS FIRST, username DESC NULLS LAST, following DESC NULLS LAST, likes DESC NULLS LAST, tweets DESC NULLS LAST, verified DESC NULLS LAST) AS rn FROM twitter)
 WHERE rn = 1
