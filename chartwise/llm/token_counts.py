@@ -138,7 +138,9 @@ class ByteBpe:
         return totals
 
 
-_tokenizer = lru_cache(maxsize=2)(ByteBpe)
+@lru_cache(maxsize=2)
+def _tokenizer(tokenizer_json: str) -> ByteBpe:
+    return ByteBpe(tokenizer_json)
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = TOKEN_LIMIT) -> DataFrame:

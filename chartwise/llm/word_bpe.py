@@ -182,7 +182,9 @@ class WordBpe:
         return " ".join(map(self.names.__getitem__, ids.tolist()))
 
 
-_tokenizer = lru_cache(maxsize=2)(WordBpe)
+@lru_cache(maxsize=2)
+def _tokenizer(tokenizer_json: str) -> WordBpe:
+    return WordBpe(tokenizer_json)
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
