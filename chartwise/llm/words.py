@@ -17,8 +17,11 @@ NEWLINE = 10
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Byte tables for TextBlock: A-Z in lower case, and that with ASCII punctuation as spaces.
+LOWER_CASE = np.arange(256, dtype=np.uint8)
+LOWER_CASE[65:91] += 32
+PLAIN_WORDS = LOWER_CASE.copy()
+PLAIN_WORDS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -44,12 +47,12 @@ def mix(h: np.ndarray) -> np.ndarray:
 class TextBlock:
     """Some texts in one byte array, each followed by a newline."""
 
-    def __init__(self, texts: list[bytes], first_row: int = 0, lower: bool = False):
+    def __init__(self, texts: list[bytes], first_row: int = 0, table: np.ndarray | None = None):
         self.texts, self.first_row = texts, first_row
         self.buffer = b"\n".join(texts) + b"\n"
         self.data = np.frombuffer(self.buffer, np.uint8)
-        if lower:
-            self.data = _LOWER[self.data]
+        if table is not None:
+            self.data = table[self.data]
         self.ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1) - 1
         self.begins = np.concatenate(([0], self.ends[:-1] + 1))
         space = _IS_SPACE[self.data]
@@ -87,18 +90,18 @@ def windows(word_hashes: np.ndarray, doc: np.ndarray, size: int) -> tuple[np.nda
     return mix(runs[at]), at
 
 
-def text_blocks(column: pa.Array, lower: bool = False) -> Iterator[TextBlock]:
-    """The texts of an Arrow column in order; null counts as empty."""
+def text_blocks(column: pa.Array, table: np.ndarray | None = None) -> Iterator[TextBlock]:
+    """The texts of an Arrow column in order; null counts as empty. ``table`` replaces each byte."""
     held, size, first = [], 0, 0
     for row, text in enumerate(column.cast(pa.binary())):
         value = text.as_py() or b""
         if held and size + len(value) > BLOCK_BYTES:
-            yield TextBlock(held, first, lower)
+            yield TextBlock(held, first, table)
             held, size, first = [], 0, row
         held.append(value)
         size += len(value) + 1
     if held:
-        yield TextBlock(held, first, lower)
+        yield TextBlock(held, first, table)
 
 
 def frame(**columns) -> pa.RecordBatch:
