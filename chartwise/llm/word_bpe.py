@@ -8,7 +8,6 @@ token of its prefix, so a prefix that many words share is encoded once.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -18,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .token_counts import byte_characters, read_vocabulary
 from .words import TextBlock, frame, text_blocks
 
 WORD_END = "</w>"
 #: Distinct words, and token pairs, that a worker keeps; beyond them the memory is emptied.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 
 #: The vocabulary's published split pattern; a newline stands between chunks.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r \x85\xa0  -    "
@@ -74,7 +74,8 @@ class WordBpe:
                     continue
             reached.add(token)
             (self.final if ends else self.inner)[spelling] = token
-        self.longest = max(map(len, [*self.inner, *self.final]))
+        #: Every end of a token: a longer end of a word is only tried while the shorter is one.
+        self.tails = {t[k:] for t in [*self.inner, *self.final] for k in range(len(t))}
         self.apart: dict[tuple[int, int], bool] = {}
         self.seen: dict[int, tuple[int, ...]] = {}
 
@@ -87,21 +88,29 @@ class WordBpe:
                     return False
         return True
 
-    def _last_token(self, text: bytes, tokens: dict[bytes, int], last: list[int], sizes: list[int]) -> tuple[int, int]:
-        """The token that ends the encoding of ``text``, and its length."""
-        end = len(text)
-        for size in range(min(end, self.longest), 0, -1):
-            token = tokens.get(text[end - size:])
-            if token is None:
-                continue
-            if size == end:
-                return token, size
-            pair = last[end - size], token
-            fits = self.apart.get(pair)
-            if fits is None:
-                fits = self.apart[pair] = self._stay_apart(*pair, len(self.merge_rank))
-            if fits:
-                return token, size
+    def _last_token(self, text: bytes, tokens: dict[bytes, int], last: list[int]) -> tuple[int, int]:
+        """The token that ends the encoding of ``text``, and where it starts.
+
+        ``last`` holds the last token of each shorter prefix.
+        """
+        end, fits, tails = len(text), self.apart, self.tails
+        found = []
+        for start in range(end - 1, -1, -1):
+            tail = text[start:]
+            if tail in tokens:
+                found.append(start)
+            if tail not in tails:
+                break
+        for start in reversed(found):
+            token = tokens[text[start:]]
+            if not start:
+                return token, start
+            pair = last[start], token
+            apart = fits.get(pair)
+            if apart is None:
+                apart = fits[pair] = self._stay_apart(*pair, len(self.merge_rank))
+            if apart:
+                return token, start
         raise ValueError("no encoding: the vocabulary lacks a byte")
 
     def encode_words(self, words: set[bytes]) -> dict[bytes, tuple[int, ...]]:
@@ -110,7 +119,7 @@ class WordBpe:
             self.apart.clear()
         found = {}
         before = b""
-        last, sizes = [-1], [0]  # of each prefix of the current path
+        last, starts = [-1], [0]  # of each prefix of the current path: its last token, and where that starts
         for word in sorted(words):
             shared = 0
             for shared, (x, y) in enumerate(zip(before, word)):
@@ -118,16 +127,16 @@ class WordBpe:
                     break
             else:
                 shared = min(len(before), len(word))
-            del last[shared + 1:], sizes[shared + 1:]
+            del last[shared + 1:], starts[shared + 1:]
             for end in range(len(last), len(word)):
-                token, size = self._last_token(word[:end], self.inner, last, sizes)
+                token, start = self._last_token(word[:end], self.inner, last)
                 last.append(token)
-                sizes.append(size)
-            token, size = self._last_token(word, self.final, last, sizes)
-            ids, at = [token], len(word) - size
+                starts.append(start)
+            token, at = self._last_token(word, self.final, last)
+            ids = [token]
             while at:
                 ids.append(last[at])
-                at -= sizes[at]
+                at = starts[at]
             found[word] = tuple(reversed(ids))
             before = word
         return found
@@ -190,6 +199,7 @@ def _tokenizer(tokenizer_json: str) -> WordBpe:
 def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Token ids of every text and the text they decode to: doc_id, token_ids, decoded.
 
+    The ids are packed as little-endian unsigned 32-bit integers.
     Null, empty and blank texts have no tokens and decode to an empty text.
     Special strings inside a text become their own token; none are added.
     """
@@ -199,26 +209,18 @@ def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 ids = tokenizer.encode_block(block)
-                offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids])))
-                yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"][block.first_row:block.first_row + len(block)],
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32))),
-                    pa.array([tokenizer.decode(x) for x in ids])], ["doc_id", "token_ids", "decoded"])
+                yield frame(doc_id=batch["doc_id"][block.first_row:block.first_row + len(block)],
+                            token_ids=[x.astype("<u4").tobytes() for x in ids],
+                            decoded=[tokenizer.decode(x) for x in ids])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, token_ids array<int>, decoded string")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, token_ids binary, decoded string")
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:
-    """Token count and SHA-256 digests of the ids (little-endian 32-bit) and of the decoded text."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.asarray(row.values, "<u4") for row in batch["token_ids"]]
-            yield frame(doc_id=batch["doc_id"], n_tokens=np.array([len(x) for x in ids], np.int64),
-                        ids_sha256=[hashlib.sha256(x.tobytes()).hexdigest() for x in ids],
-                        decoded_sha256=[hashlib.sha256(x.as_py().encode()).hexdigest() for x in batch["decoded"]])
-
-    return encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    """Token count and SHA-256 digests of the packed ids and of the decoded text."""
+    return encoded.select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_encodings(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
