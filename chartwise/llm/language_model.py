@@ -159,7 +159,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, log_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch["text"], LOWER_CASE):
-                ids = batch["doc_id"].to_numpy(zero_copy_only=False)[block.first_row:block.first_row + len(block)]
+                ids = batch["doc_id"][block.first_row:block.first_row + len(block)]
                 keys = block.hashes(block.begins, block.ends).astype(np.int64)
                 hashes, n = block.hashes(), block.per_doc(block.doc) + 1
                 before, own, doc = vocabulary.outcome_pairs(block)
@@ -176,7 +176,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, log_
                                             return_index=True, return_counts=True)
                 rare = rare[first]
                 zeros = np.zeros(len(rare))
-                yield frame(doc_id=ids[block.doc[rare]], text_key=keys[block.doc[rare]],
+                yield frame(doc_id=ids.take(pa.array(block.doc[rare])), text_key=keys[block.doc[rare]],
                             word=hashes[rare].astype(np.int64), ending=ending_class(block)[rare].astype(np.int32),
                             times=times.astype(np.int64), n_tokens=zeros.astype(np.int64), n_known=zeros.astype(np.int64),
                             base=zeros, score=zeros)

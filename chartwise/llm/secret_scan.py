@@ -31,6 +31,7 @@ RULES = [
 ]
 BASE_KINDS = 3
 LEAST_ASSIGNED = 6
+MASK = "[secret]"
 #: Strings that a part of a pattern may stand for before it counts as open.
 MOST_STRINGS = 64
 
@@ -121,12 +122,13 @@ def _matches(text: Column, place: int) -> Column:
         s["start"].alias("start"), F.lit(place).alias("order"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """Every secret of every text: doc_id and ``spans``, sorted by start and then by rule.
+def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Every secret of every text: the columns ``keep`` and ``spans``, sorted by start and then by rule.
 
     A null or empty text has none. Repeated rows are reported each.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    kept = F.struct(*[docs[c] for c in keep]).alias("kept")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), kept)
     conditions = {kind: mandatory_triples(pattern) for kind, pattern, _ in RULES}
     indexed = {kind: clauses for kind, clauses in conditions.items() if clauses}
     triples = sorted({t for clauses in indexed.values() for clause in clauses for needed in clause for t in needed})
@@ -139,20 +141,37 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             F.transform(none, lambda s: F.struct(s["start"], F.lit(place).alias("order"), F.lit("").alias("kind"), s["end"])))
 
     open_rules = [k for k, rule in enumerate(RULES) if rule[0] not in indexed]
-    scanned = docs.select("doc_id", key, F.concat(*[
+    scanned = docs.select("kept", "doc_id", key, F.concat(*[
         either(F.col("text").rlike(RULES[k][1]), k) for k in open_rules]).alias("open"))
     verified = docs.join(candidates, "doc_id").select("doc_id", key, F.concat(*[
         either(F.array_contains("kinds", rule[0]), k) for k, rule in enumerate(RULES) if k not in open_rules]
     ).alias("indexed")).dropDuplicates(["doc_id", "text_key"])
-    return scanned.join(verified, ["doc_id", "text_key"], "left").select("doc_id", F.array_sort(
+    return scanned.join(verified, ["doc_id", "text_key"], "left").select("kept.*", F.array_sort(
         F.when(F.col("indexed").isNull(), F.col("open")).otherwise(F.concat("open", "indexed"))).alias("spans"))
 
 
+def mask_secrets(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with every secret in ``text`` replaced by MASK; a null text stays null."""
+    found = find_secrets(docs, tuple(docs.columns))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def cut(state: Column, span: Column) -> Column:
+        before = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        # A span that begins inside the one before only makes that one longer.
+        mask = F.when((span["start"] >= state["at"]), F.lit(MASK)).otherwise("")
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], before, mask).alias("text"))
+
+    masked = F.aggregate("spans", start, cut, lambda state: F.concat(
+        state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
+    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).select(docs.columns)
+
+
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts, digest and places of the secrets in every row of the documents table."""
     found = find_secrets(spark.read.parquet(f"{base_dir}/documents.parquet"))
     base = F.filter("spans", lambda s: s["order"] < BASE_KINDS)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["order"] == k)).cast("long").alias(f"n_{RULES[k][0]}")
-              for k in range(BASE_KINDS)]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, lambda k: k == F.lit(kind))).cast("long").alias(f"n_{kind}")
+              for kind, _, _ in RULES[:BASE_KINDS]]
     return found.select("doc_id", *counts, F.sha2(span_text(base), 256).alias("base_sha256"),
                         span_text(F.col("spans")).alias("spans"))
