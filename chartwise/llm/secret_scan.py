@@ -122,11 +122,8 @@ def _matches(text: Column, place: int) -> Column:
         s["start"].alias("start"), F.lit(place).alias("order"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
 
-def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Every secret of every text: the columns ``keep`` and ``spans``, sorted by start and then by rule.
-
-    A null or empty text has none. Repeated rows are reported each.
-    """
+def _rows_with_spans(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """``kept`` (a row's columns ``keep``) and the ``spans`` of its secrets."""
     kept = F.struct(*[docs[c] for c in keep]).alias("kept")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), kept)
     conditions = {kind: mandatory_triples(pattern) for kind, pattern, _ in RULES}
@@ -146,24 +143,34 @@ def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFr
     verified = docs.join(candidates, "doc_id").select("doc_id", key, F.concat(*[
         either(F.array_contains("kinds", rule[0]), k) for k, rule in enumerate(RULES) if k not in open_rules]
     ).alias("indexed")).dropDuplicates(["doc_id", "text_key"])
-    return scanned.join(verified, ["doc_id", "text_key"], "left").select("kept.*", F.array_sort(
+    return scanned.join(verified, ["doc_id", "text_key"], "left").select("kept", F.array_sort(
         F.when(F.col("indexed").isNull(), F.col("open")).otherwise(F.concat("open", "indexed"))).alias("spans"))
 
 
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """Every secret of every text: doc_id and ``spans``, sorted by start and then by rule.
+
+    A null or empty text has none. Repeated rows are reported each.
+    """
+    return _rows_with_spans(docs, ["doc_id"]).select("kept.doc_id", "spans")
+
+
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with every secret in ``text`` replaced by MASK; a null text stays null."""
-    found = find_secrets(docs, tuple(docs.columns))
+    found = _rows_with_spans(docs, docs.columns)
+    text = F.col("kept.text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def cut(state: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
         # A span that begins inside the one before only makes that one longer.
         mask = F.when((span["start"] >= state["at"]), F.lit(MASK)).otherwise("")
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["text"], before, mask).alias("text"))
 
     masked = F.aggregate("spans", start, cut, lambda state: F.concat(
-        state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).select(docs.columns)
+        state["text"], F.substring(text, state["at"] + 1, F.length(text))))
+    return found.select(F.col("kept").withField("text", F.when(F.size("spans") > 0, masked).otherwise(text)).alias("kept")) \
+        .select("kept.*")
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
