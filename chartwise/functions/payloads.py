@@ -1,23 +1,33 @@
 """Parsing raw lookup responses.
 
-Each response body is parsed once into Spark's binary VARIANT form with
-``try_parse_json`` (null when the text is not valid JSON), and every field is
-then read with ``try_variant_get``, which yields null for a missing field or a
+Each response body is parsed once into Spark's binary VARIANT form (null when
+the text is not one valid JSON value), and every field is then read with ``try_variant_get``, which yields null for a missing field or a
 value of another type. A bad field therefore spoils only its own value, and a
 bad body only its own row, never the rest of its batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.schemas import AUDIO_FEATURES, INT_FEATURES
 
 
 def parsed(payload: Column | str = "payload") -> Column:
+    """The body as VARIANT; null unless the whole text is one valid JSON value.
+
+    ``try_parse_json`` ignores what follows the first value. So the body is
+    parsed as the first element of an array whose second is its own hash: text
+    after the body breaks the array or adds an element. A repeated key in an
+    object is valid JSON, which Spark must be told to accept.
+    """
     payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(payload)
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    end = F.xxhash64(payload)
+    both = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), end.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(both, "$[1]", "bigint") == end) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def top_array(doc: Column, key: str) -> Column:
@@ -58,6 +68,13 @@ def album_tracks(payloads: DataFrame) -> DataFrame:
         field("it", "external_ids.isrc", "string").alias("isrc"))
 
 
+def album_ids(payloads: DataFrame) -> DataFrame:
+    """Distinct ids of the non-null albums in readable album responses."""
+    return (payloads.select(F.explode(top_array(parsed("payload"), "albums")).alias("al"))
+            .where(~F.is_variant_null("al")).select(field("al", "id", "string").alias("album_id"))
+            .where(F.col("album_id").isNotNull()).distinct())
+
+
 def track_features(payloads: DataFrame) -> DataFrame:
     """One row per non-null element of readable audio-feature responses."""
     elems = (payloads

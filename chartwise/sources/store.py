@@ -17,9 +17,10 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"v(\d{6,})")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,28 +41,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths`` (names, sizes, modification times).
-
-    Equal digests mean the files were not replaced, so a result derived from
-    them (a fitted model, say) can be reused.
-    """
-    import hashlib
-
-    h = hashlib.sha1()
-    for path in paths:
-        p, fs = _fs(spark, path)
-        if not fs.exists(p):
-            h.update(f"{path}:missing".encode())
-            continue
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    return h.hexdigest()
+def content_digest(df: DataFrame) -> str:
+    """A digest of a table's rows, whatever their order; computed by Spark."""
+    rows, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{rows}-{int(total or 0) % (1 << 64):016x}"
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -81,7 +64,7 @@ class VersionedTable:
         """Numbers of the complete versions, ascending."""
         out = []
         for name in list_names(self.spark, self.root):
-            m = _VERSION.match(name)
+            m = _VERSION.fullmatch(name)
             if m and is_complete(self.spark, f"{self.root}/{name}"):
                 out.append(int(m.group(1)))
         return sorted(out)

@@ -17,7 +17,8 @@ BEST_FOLLOWERS = T.StructType([T.StructField("artist_id", T.StringType()),
 CHANGES = T.StructType([*BEST_FOLLOWERS.fields, T.StructField("epoch", T.LongType())])
 
 
-def stream_album_year_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_album_year_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Album rows per year, counted as album rows stream in.
 
     A streaming aggregation keeps the counts in the state store; each
@@ -26,7 +27,7 @@ def stream_album_year_counts(spark: SparkSession, base_dir: str, out_dir: str |
     """
     out_dir = out_dir or work_dir(spark, "stream_album_year_counts")
     table = VersionedTable(spark, f"{out_dir}/counts", YEAR_COUNTS)
-    counts = stream_table(spark, base_dir, "albums").groupBy("year").agg(F.count("*").alias("rows"))
+    counts = stream_table(spark, base_dir, "albums", max_files_per_trigger).groupBy("year").agg(F.count("*").alias("rows"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
         table.write_version(epoch + 1, batch.select("year", "rows"))
@@ -52,7 +53,8 @@ def latest_per_key(changes: DataFrame, key: str, order: str = "epoch") -> DataFr
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def stream_best_followers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_best_followers(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Each artist's largest follower count and snapshot count, kept current as snapshots stream in.
 
     The streaming aggregation holds every artist's running totals in the
@@ -65,7 +67,7 @@ def stream_best_followers(spark: SparkSession, base_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or work_dir(spark, "stream_best_followers")
     changes_dir = f"{out_dir}/changes"
-    totals = stream_table(spark, base_dir, "artist_socials").groupBy("artist_id").agg(
+    totals = stream_table(spark, base_dir, "artist_socials", max_files_per_trigger).groupBy("artist_id").agg(
         F.max("follower_count").alias("follower_count"), F.count("*").alias("snapshots"))
 
     def publish(batch: DataFrame, epoch: int) -> None:

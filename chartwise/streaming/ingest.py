@@ -67,7 +67,7 @@ def _latest_part(spark: SparkSession, folder: str, schema, before: str) -> DataF
 
 
 def stream_ingest_tracks(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming collection job over everything available; return the stored table."""
     root = out_dir or work_dir(spark, "stream_ingest_tracks")
     stored_dir, tracks_dir, feats_dir = f"{root}/stored", f"{root}/landing_tracks", f"{root}/landing_features"

@@ -15,15 +15,17 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they appear.
 
     ``<base_dir>/<name>.parquet`` may be a folder that new part files land
-    in, or a single file in ``base_dir``. At most ``max_files_per_trigger``
-    new files make up one micro-batch.
+    in, or a single file in ``base_dir``. A micro-batch takes all new files,
+    or ``max_files_per_trigger`` of them, however old they are.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    # By default a file a week older than the newest one seen would be skipped.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base_dir, name)
     if _is_dir(spark, path):
         return reader.parquet(path)
