@@ -13,24 +13,21 @@ on the catalogue follower count, so adding that column as a seventh feature
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.operators.quantiles import exact_quantile_value
 from chartwise.plans.accounts import collapse_snapshots
 from chartwise.plans.artists import with_handle
-from chartwise.session import materialize, work_dir
-from chartwise.sources.tables import Tables, table_path
+from chartwise.session import checkpoint_root, materialize
+from chartwise.sources.store import content_digest, is_complete
+from chartwise.sources.tables import Tables
 
 ACCOUNT_FEATURES = ("tweets", "following", "followers", "likes", "media", "verified")
 WITH_CATALOG = (*ACCOUNT_FEATURES, "catalog_follower_ct")
-ROWS_PER_PARTITION = 1_000_000
-# Names the rule of ``split_rows``; saved models are keyed by it, so a change
-# of rule never reuses a model fitted on another split.
-SPLIT_RULE = "artist-hash-quantile"
 TRAINING_COLUMNS = ("username", "artist_id", "observation_ct", *ACCOUNT_FEATURES,
                     "catalog_follower_ct", "popular")
 
@@ -39,8 +36,7 @@ def labelled_rows(socials: DataFrame, twitter: DataFrame, q: float = 0.9) -> Dat
     """Collapsed account metrics per handle joined to every snapshot with it, labelled."""
     snaps = with_handle(socials).select("username", "artist_id",
                                         F.col("follower_count").alias("catalog_follower_ct"))
-    handles = snaps.select("username").where(F.col("username").isNotNull())
-    accounts = collapse_snapshots(twitter.join(handles, "username", "left_semi"))
+    accounts = collapse_snapshots(twitter.where(F.col("username").isNotNull()))
     rows = materialize(accounts.join(snaps, "username").na.drop())
     t = exact_quantile_value(rows, "catalog_follower_ct", q)
     return rows.withColumn("popular", (F.col("catalog_follower_ct") > t).cast("int")).select(
@@ -81,94 +77,104 @@ def train_test_split(spark: SparkSession, base_dir: str, test_share: float = 0.2
     return split_rows(popularity_training_set(spark, base_dir), test_share, seed)
 
 
+@dataclass(frozen=True)
+class LogisticModel:
+    """Intercept and one coefficient for each feature."""
+
+    features: tuple[str, ...]
+    intercept: float
+    coefficients: tuple[float, ...]
+
+    def terms(self) -> list[tuple[str, float]]:
+        return [("intercept", self.intercept), *zip(self.features, self.coefficients)]
+
+    def probability(self) -> Column:
+        """Probability of class 1, as an expression over the feature columns."""
+        margin = F.lit(self.intercept)
+        for name, weight in zip(self.features, self.coefficients):
+            margin = margin + weight * F.col(name).cast("double")
+        return 1 / (1 + F.exp(-margin))
+
+
 def fit_logistic(rows: DataFrame, features=ACCOUNT_FEATURES, label: str = "popular",
-                 c: float = 1.0, tol: float = 1e-12, max_iter: int = 10_000) -> LogisticRegressionModel:
+                 c: float = 1.0, tol: float = 1e-11, max_iter: int = 200) -> LogisticModel:
     """Minimise sum(log(1 + exp(-y(w.x + b)))) + ||w||^2 / (2C) over ``rows``.
 
-    Spark's objective is the mean loss plus regParam * ||w||^2 / 2, so
-    regParam = 1 / (C * n) gives the same minimiser; standardization is off so
-    the penalty applies to the unscaled coefficients. Each optimiser step is
-    one distributed aggregation over the rows. Raises when the optimiser
-    stops at ``max_iter`` instead of converging.
+    Newton steps on columns scaled by their root mean square. A step is one
+    aggregation of the loss, its slope and its second derivatives; it is
+    halved where the loss grew. The fit ends when the last full step could
+    lower the loss by less than ``tol`` of it, and raises if it never does.
+    With a single label the intercept alone decides and is infinite.
     """
-    data = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        rows.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("double").alias("label")))
-    data = data.select("features", "label").persist()
-    n = data.count()
-    # Every optimiser step is one pass over the rows; partitions sized by
-    # row count keep a small set in one task (no per-task overhead on each
-    # of the many steps) and spread a large one over the cluster.
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    if parts != data.rdd.getNumPartitions():
-        sized = (data.coalesce(parts) if parts < data.rdd.getNumPartitions()
-                 else data.repartition(parts)).persist()
-        sized.count()
-        data.unpersist()
-        data = sized
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, tol=tol,
-                            regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, family="binomial")
-    model = lr.fit(data)
-    data.unpersist()
-    if model.summary.totalIterations >= max_iter:
-        raise RuntimeError(f"logistic regression did not converge in {max_iter} iterations")
-    return model
-
-
-def coefficients(model: LogisticRegressionModel, features) -> list[tuple[str, float]]:
-    return [("intercept", float(model.intercept))] + [
-        (f, float(w)) for f, w in zip(features, model.coefficients.toArray())]
+    k = len(features) + 1
+    y = F.col(label).cast("double")
+    sizes = rows.agg(F.count("*"), F.sum(y), *[F.sqrt(F.avg(F.col(f).cast("double") ** 2)) for f in features]).first()
+    if not sizes[0] or sizes[1] in (0, sizes[0]):
+        certain = float("inf") if sizes[0] and sizes[1] else float("-inf")
+        return LogisticModel(tuple(features), certain, (0.0,) * len(features))
+    scale = np.array([1.0, *(s or 1.0 for s in sizes[2:])])
+    penalty = np.array([0.0, *(1 / (c * scale[1:] ** 2))])
+    x = rows.select(y.alias("y"), F.array(F.lit(1.0), *[F.col(f) / s for f, s in zip(features, scale[1:])]).alias("x")) \
+        .select("y", *[F.col("x")[j].alias(f"x{j}") for j in range(k)])
+
+    def derivatives(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        # An array keeps the numbers out of the generated code, which is then compiled once.
+        w = F.array(*[F.lit(float(v)) for v in weights])
+        margin = sum((w[j] * F.col(f"x{j}") for j in range(1, k)), w[0])
+        at = x.withColumn("m", margin).withColumn("p", 1 / (1 + F.exp(-F.col("m"))))
+        m, p = F.col("m"), F.col("p")
+        loss = F.greatest(m, F.lit(0.0)) - F.col("y") * m + F.log1p(F.exp(-F.abs(m)))
+        pairs = [(i, j) for i in range(k) for j in range(i, k)]
+        sums = at.agg(F.sum(loss), *[F.sum((p - F.col("y")) * F.col(f"x{j}")) for j in range(k)],
+                      *[F.sum(p * (1 - p) * F.col(f"x{i}") * F.col(f"x{j}")) for i, j in pairs]).first()
+        second = np.diag(penalty)
+        for (i, j), value in zip(pairs, sums[1 + k:]):
+            second[i, j] += value
+            second[j, i] = second[i, j]
+        return (sums[0] + (penalty * weights ** 2).sum() / 2, np.array(sums[1:1 + k]) + penalty * weights, second)
+
+    weights, step, best = np.zeros(k), np.zeros(k), np.inf
+    for _ in range(max_iter):
+        loss, slope, second = derivatives(weights + step)
+        if loss > best * (1 + 1e-12):
+            step = step / 2
+            continue
+        weights, best = weights + step, loss
+        step = -np.linalg.solve(second + 1e-14 * np.trace(second) * np.eye(k), slope)
+        if -slope @ step <= tol * max(best, 1.0):
+            weights = (weights + step) / scale
+            return LogisticModel(tuple(features), float(weights[0]), tuple(map(float, weights[1:])))
+    raise RuntimeError(f"logistic regression did not converge in {max_iter} steps")
 
 
 def fit_popularity_model(spark: SparkSession, base_dir: str, features=ACCOUNT_FEATURES) -> DataFrame:
     """Coefficients of the popularity model fitted on all labelled rows."""
-    model = fit_logistic(popularity_training_set(spark, base_dir), features)
-    return spark.createDataFrame(coefficients(model, features), "term string, coefficient double")
+    model = fit_logistic(materialize(popularity_training_set(spark, base_dir)), features)
+    return spark.createDataFrame(model.terms(), "term string, coefficient double")
 
 
-def score(model: LogisticRegressionModel, rows: DataFrame, features=ACCOUNT_FEATURES) -> DataFrame:
+def score(model: LogisticModel, rows: DataFrame) -> DataFrame:
     """Probability of class 1 and the hard prediction (probability > 0.5)."""
-    data = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        rows.withColumns({f: F.col(f).cast("double") for f in features}))
-    p = vector_to_array(F.col("probability"))[1]
-    return model.transform(data).select(
-        "artist_id", "username", "popular", p.alias("probability"),
-        (p > 0.5).cast("int").alias("predicted"))
-
-
-def _model_folder(spark: SparkSession, base_dir: str, features, test_share: float, seed: int) -> str:
-    """Where the model for these inputs and settings is kept.
-
-    The folder name digests the settings and the input files, so a model is
-    reused only while its inputs are unchanged.
-    """
-    import hashlib
-
-    from chartwise.session import checkpoint_root
-    from chartwise.sources.store import fingerprint
-
-    files = fingerprint(spark, [table_path(base_dir, "artist_socials"), table_path(base_dir, "twitter")])
-    key = hashlib.sha1(
-        f"{SPLIT_RULE}|{base_dir}|{','.join(features)}|{test_share}|{seed}|{files}".encode()).hexdigest()
-    return f"{checkpoint_root(spark)}/chartwise/popularity_model/{key[:20]}"
+    p = model.probability()
+    return rows.select("artist_id", "username", "popular", p.alias("probability"), (p > 0.5).cast("int").alias("predicted"))
 
 
 def _trained(spark: SparkSession, base_dir: str, features, test_share: float, seed: int,
-             model_dir: str | None):
+             model_dir: str | None) -> tuple[DataFrame, LogisticModel]:
     """The split labelled rows and the model fitted on their training side.
 
-    A model already saved for the same inputs and settings is loaded instead
-    of being fitted again, so scoring and evaluation jobs share one fit.
+    A model is saved in a folder named by its features and by the digest of
+    the split rows themselves, so it is used again for equal rows only.
     """
-    from chartwise.sources.store import is_complete
-
     # Materialised: fitting, scoring and evaluation all read the split rows.
     rows = materialize(split_rows(popularity_training_set(spark, base_dir), test_share, seed))
-    model_dir = model_dir or _model_folder(spark, base_dir, features, test_share, seed)
-    if is_complete(spark, f"{model_dir}/data"):
-        return rows, LogisticRegressionModel.load(model_dir)
+    model_dir = model_dir or f"{checkpoint_root(spark)}/chartwise/popularity_model"
+    path = f"{model_dir}/{'-'.join(features)}-{content_digest(rows)}"
+    if is_complete(spark, path):
+        saved = {r.term: r.coefficient for r in spark.read.parquet(path).collect()}
+        return rows, LogisticModel(tuple(features), saved["intercept"], tuple(saved[f] for f in features))
     model = fit_logistic(rows.where(F.col("split") == "train"), features)
-    model.write().overwrite().save(model_dir)
+    spark.createDataFrame(model.terms(), "term string, coefficient double").coalesce(1).write.mode("overwrite").parquet(path)
     return rows, model
 
 
@@ -177,7 +183,7 @@ def classifier_predictions(spark: SparkSession, base_dir: str, features=ACCOUNT_
                            model_dir: str | None = None) -> DataFrame:
     """Held-out rows scored by the model fitted on the training rows."""
     rows, model = _trained(spark, base_dir, features, test_share, seed, model_dir)
-    return score(model, rows.where(F.col("split") == "test"), features)
+    return score(model, rows.where(F.col("split") == "test"))
 
 
 CELLS = ((1, "TN", 0, 0), (2, "FP", 0, 1), (3, "FN", 1, 0), (4, "TP", 1, 1))
@@ -267,10 +273,7 @@ def popularity_classifier(spark: SparkSession, base_dir: str, features=ACCOUNT_F
     folder under the session's checkpoint folder) for later scoring.
     """
     rows, model = _trained(spark, base_dir, features, test_share, seed, model_dir)
-    data = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        rows.withColumns({f: F.col(f).cast("double") for f in features}))
-    p = vector_to_array(F.col("probability"))[1]
-    scored = model.transform(data).select("popular", "split", (p > 0.5).cast("int").alias("predicted"))
+    scored = rows.select("popular", "split", (model.probability() > 0.5).cast("int").alias("predicted"))
     is_test = F.col("split") == "test"
     agg = scored.agg(*_confusion_aggs(is_test),
                      F.count_if(is_test).alias("test_rows"), F.count_if(~is_test).alias("train_rows"))
