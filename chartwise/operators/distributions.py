@@ -78,6 +78,37 @@ def pairwise_density(df: DataFrame, columns: Sequence[str], class_col: str, bins
     return cells.groupBy("col_x", "col_y", "bin_x", "bin_y", class_col).agg(F.count("*").alias("count"))
 
 
+def joint_counts(df: DataFrame, columns: Sequence[str], bins: int = 10, slack: float = 0.0) -> DataFrame:
+    """Joint counts on a bins x bins grid for each ordered pair of columns, a column with itself too.
+
+    Each column is cut over its own range across all rows; ``slack`` (a part
+    of a bin) lifts values that rounding left just below an edge. A pair
+    counts the rows where both values are present. Each unordered pair is
+    counted once and then mirrored.
+    """
+    cols = list(columns)
+    ranges = df.agg(F.struct(*[F.struct(F.min(F.col(c).cast("double")).alias("lo"),
+                                        F.max(F.col(c).cast("double")).alias("hi")).alias(c) for c in cols])).scalar()
+
+    def place(c: str) -> Column:
+        x, lo, hi = F.col(c).cast("double"), F.col("_ranges")[c]["lo"], F.col("_ranges")[c]["hi"]
+        inside = F.floor(F.try_divide(bins * (x - lo), hi - lo) + slack).cast("int") + 1
+        return F.when(x.isNotNull(), F.when(hi == lo, 1).otherwise(F.least(inside, F.lit(bins)))).alias(f"_b_{c}")
+
+    binned = df.select(*cols, ranges.alias("_ranges")).select(*[place(c) for c in cols])
+    pairs = F.array(*[F.struct(F.lit(a).alias("col_x"), F.lit(b).alias("col_y"),
+                               F.col(f"_b_{a}").alias("bin_x"), F.col(f"_b_{b}").alias("bin_y"))
+                      for k, a in enumerate(cols) for b in cols[k:]])
+    once = (binned.select(F.explode(pairs).alias("_p")).select("_p.*")
+            .where(F.col("bin_x").isNotNull() & F.col("bin_y").isNotNull())
+            .groupBy("col_x", "col_y", "bin_x", "bin_y").agg(F.count("*").alias("count")))
+    same = F.struct("col_x", "col_y", "bin_x", "bin_y", "count")
+    mirrored = F.struct(F.col("col_y").alias("col_x"), F.col("col_x").alias("col_y"),
+                        F.col("bin_y").alias("bin_x"), F.col("bin_x").alias("bin_y"), "count")
+    return once.select(F.explode(F.when(F.col("col_x") == F.col("col_y"), F.array(same)).otherwise(
+        F.array(same, mirrored))).alias("_p")).select("_p.*")
+
+
 def class_density(df: DataFrame, columns: Sequence[str], class_col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of each column per non-null class on a fixed grid.
 

@@ -8,24 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Up to this many rows a top-k is merged in one task; beyond it the rows are
-# ranked by a range-partitioned sort instead.
-MERGE_TOP_K = 10_000
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank column.
 
-    For small k, ``orderBy(...).limit(k)`` plans as a per-partition top-k
-    followed by one merge of at most k rows per partition
-    (``TakeOrderedAndProject``), with no full sort or shuffle of the input;
-    the rank is numbered over those k rows only. That merge holds k rows for
-    every partition, so for large k the rows are instead positioned by
-    ``row_range``'s distributed sort and the first k kept.
+    ``orderBy(...).limit(k)`` plans as a top-k of each partition followed by
+    one merge of at most k rows for each of them (``TakeOrderedAndProject``),
+    with no full sort or shuffle of the input; the rank is numbered over those
+    k rows only. For a k that grows with the data use ``row_range``.
     """
-    if k > MERGE_TOP_K:
-        ranked = row_range(df, order, 0, k - 1, position="_pos")
-        return ranked.withColumn(rank_name, (F.col("_pos") + 1).cast("int")).drop("_pos")
     picked = df.orderBy(*order).limit(k)
     return picked.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 

@@ -201,19 +201,3 @@ def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float],
         F.count(x).alias("n"), F.percentile_approx(x, list(probs), accuracy).alias("v"))
     return agg.select(F.inline(F.arrays_zip(F.array(*[F.lit(float(q)) for q in probs]).alias("q"),
                                             F.col("v").alias("value"))), "n")
-
-
-def above_quantile(df: DataFrame, column: str, q: float = 0.9,
-                   accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Rows whose ``column`` is strictly above its own exact q-quantile."""
-    t = exact_quantile_value(df, column, q, accuracy)
-    return df.where(F.col(column) > t)
-
-
-def quantile_band(df: DataFrame, column: str, lo: float = 0.85, hi: float = 0.95,
-                  accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Rows with the lo-quantile <= ``column`` <= the hi-quantile, both ends included."""
-    qs = exact_quantiles(df, column, [lo, hi], accuracy)
-    bounds = qs.agg(F.struct(F.min("value").alias("lo"), F.max("value").alias("hi"))).scalar()
-    b = F.col("_bounds")
-    return df.withColumn("_bounds", bounds).where(F.col(column).between(b["lo"], b["hi"])).drop("_bounds")

@@ -53,17 +53,3 @@ def normalize_missing(df: DataFrame) -> DataFrame:
     return df.withColumns({
         f.name: F.when(~F.isnan(F.col(f.name)), F.col(f.name))
         for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))})
-
-
-def apply_inferred_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast columns to the types chosen by ``inferred_types`` (name -> SQL type)."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in df.columns})
-
-
-def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Rows with no null in ``subset`` (all columns by default)."""
-    return df.na.drop(how="any", subset=list(subset) if subset else None)
-
-
-def fill_nulls(df: DataFrame, values: dict[str, object]) -> DataFrame:
-    return df.na.fill(values)

@@ -110,11 +110,3 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], probs=(0.25, 0.5, 0.
     names = [f"p{int(p * 100)}" for p in probs]
     return moments.join(quart, "column_name").select(
         "column_name", "count", "mean", "std", "min", *names, "max")
-
-
-def value_counts(df: DataFrame, column: str, dropna: bool = False) -> DataFrame:
-    """Rows per value of ``column`` with each value's share of all rows."""
-    total = df.agg(F.count("*")).scalar()
-    src = df.where(F.col(column).isNotNull()) if dropna else df
-    return (src.groupBy(column).agg(F.count("*").alias("rows"))
-            .withColumn("share", F.col("rows") / total))

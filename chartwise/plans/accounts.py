@@ -18,7 +18,7 @@ from chartwise.sources.tables import Tables
 def parse_count(text: Column | str) -> Column:
     """A count held as text: decimal digits give their value, anything else null."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
 
 
 def extract_handles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def socials_with_known_handle(socials: DataFrame, twitter: DataFrame) -> DataFra
     A left semi join: each snapshot is kept at most once however many account
     snapshots share its handle. Case-sensitive.
     """
-    users = twitter.select("username").where(F.col("username").isNotNull())
+    users = twitter.select("username").where(F.col("username").isNotNull()).distinct()
     return (with_handle(socials, "_handle")
             .join(users, F.col("_handle") == users["username"], "left_semi")
             .drop("_handle"))

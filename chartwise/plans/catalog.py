@@ -65,7 +65,8 @@ def mean_followers_by_bin(catalog: DataFrame, q: float = 0.9) -> DataFrame:
     '1-25'; a bin with no popular row has a null mean. Means are rounded half
     to even to whole numbers.
     """
-    catalog = materialize(catalog)
+    # Only these two columns are stored, so names and photo links are never read.
+    catalog = materialize(catalog.select("follower_count", "total_tracks"))
     threshold = exact_quantile_value(catalog, "follower_count", q)
     popular = catalog.where(F.col("follower_count") > threshold)
     means = (popular.groupBy(track_bin_index("total_tracks").alias("bin_index"))
@@ -86,7 +87,8 @@ def followers_by_track_bin(spark: SparkSession, base_dir: str, q: float = 0.9,
 
 def bin_distribution(catalog: DataFrame, q: float = 0.9) -> DataFrame:
     """Catalogue rows per (track bin, popular); only combinations with rows."""
-    catalog = materialize(catalog)
+    # Only these two columns are stored, so names and photo links are never read.
+    catalog = materialize(catalog.select("follower_count", "total_tracks"))
     threshold = exact_quantile_value(catalog, "follower_count", q)
     popular = F.when(F.col("follower_count").isNotNull(), F.col("follower_count") > threshold)
     counts = (catalog.groupBy(track_bin_index("total_tracks").alias("bin_index"),
@@ -173,3 +175,27 @@ def followers_by_debut(albums: DataFrame, socials: DataFrame, q: float = 0.9) ->
 def followers_by_release_decade(spark: SparkSession, base_dir: str, q: float = 0.9) -> DataFrame:
     t = Tables(spark, base_dir)
     return followers_by_debut(t.albums, t.artist_socials, q)
+
+
+def label_reach(tracks: DataFrame, socials: DataFrame) -> DataFrame:
+    """Per record label: distinct artists and tracks, and the artists' mean followers.
+
+    Tracks and artists are reduced to one row per label before they are
+    counted together, so an artist counts once on each label. The null label
+    is one of its own.
+    """
+    songs = tracks.select("label", "track_id").distinct().groupBy("label").agg(F.count("track_id").alias("tracks"))
+    artists = (tracks.select("label", "artist_id").where(F.col("artist_id").isNotNull()).distinct()
+               .join(max_followers(socials), "artist_id", "left")
+               .groupBy("label").agg(F.count("*").alias("artists"), F.avg("follower_count").alias("mean_followers")))
+    both = songs.select("label", F.lit(None).cast("long").alias("artists"), "tracks",
+                        F.lit(None).cast("double").alias("mean_followers")).unionByName(
+        artists.withColumn("tracks", F.lit(None).cast("long")))
+    return both.groupBy("label").agg(
+        F.coalesce(F.max("artists"), F.lit(0)).alias("artists"), F.max("tracks").alias("tracks"),
+        F.max("mean_followers").alias("mean_followers"))
+
+
+def followers_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return label_reach(t.tracks, t.artist_socials)

@@ -16,35 +16,45 @@ fetch is a Spark job:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartwise.functions.payloads import album_tracks, is_readable, track_features
-from chartwise.operators.dedup import any_row_per_key, null_safe_key_condition
+from chartwise.functions.payloads import album_ids, album_tracks, is_readable, track_features
+from chartwise.operators.dedup import any_row_per_key
 from chartwise.operators.ordering import top_k
 from chartwise.schemas import TRACK_KEY, TRACKS
-from chartwise.session import work_dir
+from chartwise.session import materialize, work_dir
 from chartwise.sources.store import VersionedTable
 from chartwise.sources.tables import Tables, table_path
 
 TRACK_COLUMNS = [f.name for f in TRACKS.fields]
 
 
+def qualifying_albums(albums: DataFrame, max_tracks: int = 23, before_year: int = 2020) -> DataFrame:
+    """Short albums released before ``before_year``: album_id, year, track_count (the largest of each)."""
+    return (albums.where((F.col("track_count") < max_tracks) & (F.col("year") < before_year))
+            .groupBy("album_id")
+            .agg(F.max("year").alias("year"), F.max("track_count").alias("track_count")))
+
+
 def select_albums(spark: SparkSession, base_dir: str, max_tracks: int = 23,
                   before_year: int = 2020, limit: int = 200_000) -> DataFrame:
     """The albums to fetch next: short albums released before ``before_year``,
     newest first, then largest, then by id; at most ``limit``.
 
     Filters apply before grouping by album_id; the year and track count of a
-    group are their maxima. The limit is a top-k: each partition keeps its
-    best ``limit`` groups and only those are merged.
+    group are their maxima. Albums are first counted for each year and track
+    count; only those down to the cell where the limit falls are ranked, each
+    cell by itself, so nothing is sorted as a whole.
     """
-    albums = Tables(spark, base_dir).albums
-    groups = (albums.where((F.col("track_count") < max_tracks) & (F.col("year") < before_year))
-              .groupBy("album_id")
-              .agg(F.max("year").alias("year"), F.max("track_count").alias("track_count")))
-    order = [F.desc("year"), F.desc("track_count"), F.asc("album_id")]
-    return top_k(groups, order, limit).select("rank", "album_id", "year", "track_count")
+    groups = materialize(qualifying_albums(Tables(spark, base_dir).albums, max_tracks, before_year))
+    # One row for each year and track count below the cap: small whatever the albums.
+    before = Window.orderBy(F.desc("year"), F.desc("track_count")).rowsBetween(Window.unboundedPreceding, -1)
+    cells = groups.groupBy("year", "track_count").agg(F.count("*").alias("n")).select(
+        "year", "track_count", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")).where(F.col("earlier") < limit)
+    rank = F.col("earlier") + F.row_number().over(Window.partitionBy("year", "track_count").orderBy("album_id"))
+    return (groups.join(F.broadcast(cells), ["year", "track_count"]).withColumn("rank", rank.cast("int"))
+            .where(F.col("rank") <= limit).select("rank", "album_id", "year", "track_count"))
 
 
 def flatten_album_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,7 +86,7 @@ def quarantine_bad_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 def missing_features(album_payloads: DataFrame, feature_payloads: DataFrame) -> DataFrame:
     """Fetched (track_id, album_id) pairs whose track has no feature element."""
     tracks = album_tracks(album_payloads)
-    ids = track_features(feature_payloads).select("track_id").where(F.col("track_id").isNotNull())
+    ids = track_features(feature_payloads).select("track_id").where(F.col("track_id").isNotNull()).distinct()
     return (tracks.join(ids, "track_id", "left_anti")
             .groupBy("track_id", "album_id")
             .agg(F.min("batch_id").alias("first_batch_id"), F.count("*").alias("fetches")))
@@ -128,11 +138,14 @@ def merge_new_tracks(stored: DataFrame, new: DataFrame) -> DataFrame:
 
     Stored rows win over new rows of the same key, and a stored table that
     is already unique comes back unchanged, so running a merge again on the
-    same inputs changes nothing. Null artist ids match each other.
+    same inputs changes nothing. Null artist ids match each other. Stored and
+    new rows meet in one aggregation, so the stored table is shuffled once.
     """
-    stored = any_row_per_key(stored.select(*TRACK_COLUMNS), list(TRACK_KEY))
-    fresh = new.join(stored.select(*TRACK_KEY), null_safe_key_condition(new, stored, TRACK_KEY), "left_anti")
-    return stored.unionByName(fresh)
+    others = [c for c in TRACK_COLUMNS if c not in TRACK_KEY]
+    both = stored.select(*TRACK_COLUMNS, F.lit(0).alias("_new")).unionByName(
+        new.select(*TRACK_COLUMNS, F.lit(1).alias("_new")))
+    first = both.groupBy(*TRACK_KEY).agg(F.min(F.struct("_new", *others)).alias("_row"))
+    return first.select(*TRACK_KEY, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*TRACK_COLUMNS)
 
 
 def track_store(spark: SparkSession, base_dir: str, store_dir: str | None) -> VersionedTable:
@@ -158,6 +171,24 @@ def ingest_tracks(spark: SparkSession, base_dir: str, store_dir: str | None = No
     return store.read()
 
 
+def collection_backlog(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Qualifying albums with fewer stored tracks than they should have, after a collection run.
+
+    ``fetched`` tells whether some readable response held the album, so that
+    albums never asked for stand apart from those that came back incomplete.
+    """
+    t = Tables(spark, base_dir)
+    stored = (ingest_tracks(spark, base_dir, store_dir).select("album_id", "track_id").distinct()
+              .groupBy("album_id").agg(F.count("track_id").alias("stored_tracks")))
+    fetched = album_ids(t.album_payloads).withColumn("fetched", F.lit(True))
+    held = F.coalesce("stored_tracks", F.lit(0))
+    return (qualifying_albums(t.albums).join(stored, "album_id", "left").join(fetched, "album_id", "left")
+            .where(held < F.col("track_count"))
+            .select("album_id", "year", F.col("track_count").cast("int").alias("expected_tracks"),
+                    held.alias("stored_tracks"), (F.col("track_count") - held).alias("missing_tracks"),
+                    F.coalesce("fetched", F.lit(False)).alias("fetched")))
+
+
 def dedupe_tracks_table(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep one row per (track_id, album_id, artist_id) of the stored track table.
 
@@ -177,10 +208,14 @@ def export_tracks_json(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def albums_row_range(spark: SparkSession, base_dir: str, first: int = 1000, last: int = 1999) -> DataFrame:
-    """Rows ``first`` to ``last`` of the album table in a stable total order."""
-    from chartwise.operators.ordering import row_range
+    """Rows ``first`` to ``last`` of the album table in a stable total order.
 
+    Each partition keeps its first ``last + 1`` rows and only those are merged,
+    so this is for ranges near the start; to load a whole table in chunks,
+    number it once with ``row_range``.
+    """
     albums = Tables(spark, base_dir).albums
     order = [F.asc_nulls_first(c) for c in ("album_id", "artist_id", "year", "track_count", "name")]
-    return row_range(albums, order, first, last).select(
+    ranked = top_k(albums, order, last + 1).withColumn("position", F.col("rank").cast("long") - 1)
+    return ranked.where(F.col("position") >= first).select(
         "position", "album_id", "artist_id", "name", "year", "track_count")

@@ -15,6 +15,7 @@ from chartwise.functions.handles import handle_from_url
 from chartwise.operators.dedup import best_row_per_key
 from chartwise.operators.quantiles import exact_quantile_value
 from chartwise.operators.stats import correlation_matrix
+from chartwise.plans.accounts import best_accounts
 from chartwise.plans.artists import audio_means, max_followers
 from chartwise.schemas import ARTIST_AUDIO_MEANS
 from chartwise.session import materialize
@@ -32,11 +33,10 @@ def linked_accounts(socials: DataFrame, twitter: DataFrame) -> DataFrame:
     dropped, so a key whose best snapshot is null drops out altogether. The
     join is case-sensitive and pairs multiply.
     """
-    artists = best_row_per_key(socials, ["artist_id"], "follower_count")
+    artists = best_row_per_key(socials.select("artist_id", "follower_count", "twitter"), ["artist_id"], "follower_count")
     artists = (artists.select("artist_id", "follower_count", handle_from_url("twitter").alias("handle"))
                .where(F.col("handle").isNotNull()))
-    accounts = best_row_per_key(twitter, ["id"], "followers")
-    accounts = accounts.select("id", "username", *ACCOUNT_FIELDS).na.drop(subset=["username", *ACCOUNT_FIELDS])
+    accounts = best_accounts(twitter).na.drop(subset=["username", *ACCOUNT_FIELDS])
     return artists.join(accounts, artists["handle"] == accounts["username"])
 
 
@@ -72,9 +72,7 @@ def classed_artists(socials: DataFrame, tracks: DataFrame, q: float = 0.9) -> Da
     cls = (F.when(F.col("follower_count") > t, F.lit("popular"))
            .when(F.col("follower_count") <= t, F.lit("not popular")))
     joined = joined.withColumn("_t", exact_quantile_value(joined, "follower_count", q).cast("long"))
-    # Materialised: the distribution tables read these rows several times.
-    return materialize(joined.select("artist_id", "follower_count", *PLOT_COLUMNS,
-                                     cls.alias("popularity_class")))
+    return joined.select("artist_id", "follower_count", *PLOT_COLUMNS, cls.alias("popularity_class"))
 
 
 def audio_by_popularity(spark: SparkSession, base_dir: str, q: float = 0.9) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from chartwise.plans.accounts import parse_count
 from chartwise.schemas import ACCOUNT_METRICS, ARTIST_SOCIALS, TABLES, TWITTER_TEXT
-from chartwise.session import work_dir
-from chartwise.sources.store import VersionedTable, is_complete
+from chartwise.session import checkpoint_root, work_dir
+from chartwise.sources.store import VersionedTable, content_digest, is_complete
 from chartwise.sources.tables import Tables
 from chartwise.sources.text import read_tsv, write_tsv
 
@@ -43,16 +43,18 @@ def stage_datasets(spark: SparkSession, base_dir: str, stage_dir: str | None = N
                    tables=STAGED) -> DataFrame:
     """Copy each table to tab-separated text once, then read every copy back.
 
-    A copy whose folder has Spark's ``_SUCCESS`` marker is complete and is not
-    written again; a copy left incomplete by a stop is rewritten. The copies
+    A copy lies in a folder named by the digest of its table's rows. If Spark's
+    ``_SUCCESS`` marker is there, the copy is complete and is not written again;
+    a copy left incomplete by a stop is rewritten, and a changed table is copied
+    afresh. The copies
     are registered as temporary views under the table names. Returns one row
     per table: table_name, rows, columns and null_cells of the copy read back.
     """
-    stage_dir = stage_dir or work_dir(spark, "stage_datasets")
+    stage_dir = stage_dir or f"{checkpoint_root(spark)}/chartwise/stage_datasets"
     t = Tables(spark, base_dir)
     out = []
     for name in tables:
-        path = f"{stage_dir}/{name}"
+        path = f"{stage_dir}/{name}-{content_digest(getattr(t, name))}"
         if not is_complete(spark, path):
             write_tsv(getattr(t, name), path)
         copy = read_tsv(spark, path, TABLES[name])

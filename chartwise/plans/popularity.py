@@ -114,8 +114,11 @@ def artist_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     audio = t.tracks.groupBy("artist_id").agg(
         F.count("*").alias("track_rows"),
         *[F.avg(c).alias(c) for c in ("danceability", "energy", "valence", "tempo")])
-    return (per_artist
-            .join(reach, per_artist["handle"] == reach["username"], "left")
+    # Artists without a handle, a large part, are kept out of the join on it.
+    with_handle = per_artist.where(F.col("handle").isNotNull()).join(
+        reach, F.col("handle") == F.col("username"), "left").drop("username")
+    without = per_artist.where(F.col("handle").isNull()).withColumn("account_followers", F.lit(None).cast("long"))
+    return (with_handle.unionByName(without)
             .join(track_totals(t.albums), "artist_id", "left")
             .join(audio, "artist_id", "left")
             .select("artist_id", "follower_count", "handle", "account_followers", "total_tracks",

@@ -1,12 +1,12 @@
 -- Pearson matrix over best artist snapshots linked to best account snapshots.
 WITH s AS (
   SELECT artist_id, follower_count, twitter FROM (
-    SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY follower_count DESC NULLS FIRST, twitter DESC NULLS LAST, instagram DESC NULLS LAST) AS rn FROM artist_socials) WHERE rn = 1
+    SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY follower_count DESC NULLS FIRST, twitter DESC NULLS LAST) AS rn FROM artist_socials) WHERE rn = 1
 ),
 a AS (SELECT artist_id, follower_count, CASE WHEN len(string_split(twitter, '/')) >= 4 THEN split_part(split_part(twitter, '/', 4), '?', 1) END AS handle FROM s),
 b AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY followers DESC NULLS FIRST, name DESC NULLS LAST, username DESC NULLS LAST, bio DESC NULLS LAST, location DESC NULLS LAST, url DESC NULLS LAST, join_date DESC NULLS LAST, join_time DESC NULLS LAST, tweets DESC NULLS LAST, following DESC NULLS LAST, likes DESC NULLS LAST, media DESC NULLS LAST, private DESC NULLS LAST, verified DESC NULLS LAST, profile_image_url DESC NULLS LAST, background_image DESC NULLS LAST) AS rn FROM twitter) WHERE rn = 1
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY followers DESC NULLS FIRST, username DESC NULLS LAST, following DESC NULLS LAST, likes DESC NULLS LAST, tweets DESC NULLS LAST, verified DESC NULLS LAST) AS rn FROM twitter) WHERE rn = 1
 ),
 j AS (
   SELECT a.follower_count, b.followers, b.following, b.likes, b.tweets, b.verified

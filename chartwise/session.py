@@ -7,7 +7,6 @@ must be shared storage that every executor and the driver can reach.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,10 +67,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint root."""
-    path = f"{checkpoint_root(spark)}/chartwise/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/chartwise/{job}/{uuid.uuid4().hex}"
 
 
 def materialize(df):

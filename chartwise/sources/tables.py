@@ -23,18 +23,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Overwrite a Parquet folder with the rows of ``df``."""
-    df.write.mode("overwrite").parquet(path)
-
-
 class Tables:
     """Lazy access to the source tables of one data folder."""
 

@@ -33,7 +33,7 @@ def test_tsv_edge_text(spark, tmp_path):
 def test_stage_skips_complete_copies(spark, tmp_path):
     stage = str(tmp_path / "stage")
     loading.stage_datasets(spark, data_dir("sf0.001"), stage).collect()
-    marker = tmp_path / "stage" / "albums" / "_SUCCESS"
+    (marker,) = (tmp_path / "stage").glob("albums-*/_SUCCESS")
     before = marker.stat().st_mtime_ns
     again = loading.stage_datasets(spark, data_dir("sf0.001"), stage).collect()
     assert marker.stat().st_mtime_ns == before
