@@ -11,11 +11,11 @@ any number of rows, without holding every value in one buffer:
 2. A second pass tags each row, per q, as below the bracket (counted only) or
    inside it (kept by value), and counts rows per (q, value) with a map-side
    partial aggregation. A value repeated on a third of all rows is one group.
-3. A window over the few groups of each q turns counts into rank ranges, and
-   the two neighbouring ranks give the answer.
+3. The bracket is cut into SLICES equal parts. Their counts, a fixed number for
+   each q, tell which part holds the needed ranks, and only the values of that
+   part are ranked by a window.
 
-The bracket holds about 6n / accuracy rows, so the window stays small while n
-grows. If the sketch ever misses its bound the query raises an error rather
+So no task gathers a bracket, which holds about 6n / accuracy rows. If the sketch ever misses its bound the query raises an error rather
 than returning a wrong value. ``percentile_buffer`` is the one-pass
 alternative for populations whose distinct values fit in memory.
 """
@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 20_000
+SLICES = 4096
 
 
 def _values(df: DataFrame, column: str) -> DataFrame:
@@ -35,6 +36,29 @@ def _values(df: DataFrame, column: str) -> DataFrame:
     return df.select(x.alias("x")).where(x.isNotNull() & ~F.isnan(x))
 
 
+def _slice(v: Column, lo: Column, hi: Column) -> Column:
+    """Part of the bracket that a value lies in; -1 below the bracket."""
+    return F.when(v < lo, -1).when(hi > lo, F.floor((v - lo) / (hi - lo) * SLICES)).otherwise(0).alias("slice")
+
+
+def _near_ranks(counts: DataFrame, keys: list[str], r0: Column, r1: Column) -> DataFrame:
+    """The values counted in ``counts`` (keys, slice, v, c, n) around ranks r0 and r1, with their own ranks.
+
+    ``start`` and ``end`` are the ranks of a value's first row and behind its last.
+    """
+    ahead = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices = (counts.groupBy(*keys, "slice").agg(F.sum("c").alias("in_slice"), F.max("n").alias("n"))
+              .withColumn("slice_end", F.sum("in_slice").over(ahead))
+              .withColumn("earlier", F.col("slice_end") - F.col("in_slice"))
+              .where((F.col("earlier") <= r1) & (F.col("slice_end") > r0) & (F.col("slice") >= 0))
+              .select(*keys, "slice", "earlier"))
+    inside = Window.partitionBy(*keys, "slice").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # At most two slices for each key are left.
+    return (counts.join(F.broadcast(slices), [*keys, "slice"])
+            .withColumn("end", F.col("earlier") + F.sum("c").over(inside))
+            .withColumn("start", F.col("end") - F.col("c")))
+
+
 def exact_quantiles_by_column(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                               accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Exact interpolated quantiles of several columns in two passes.
@@ -68,23 +92,18 @@ def exact_quantiles_by_column(df: DataFrame, columns: Sequence[str], probs: Sequ
     brackets = stats.select("g", "n", F.explode(F.array(*per_q)).alias("b")).select(
         "g", "n", "b.qi", "b.lo", "b.hi")
 
-    tagged = (long.join(F.broadcast(brackets), "g")
-              .where(F.col("x") <= F.col("hi"))
-              .select("g", "qi", (F.col("x") < F.col("lo")).alias("below"),
-                      F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("v")))
-    counts = tagged.groupBy("g", "qi", "below", "v").agg(F.count("*").alias("c"))
-    w = (Window.partitionBy("g", "qi").orderBy(F.desc("below"), F.asc("v"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = counts.withColumn("end", F.sum("c").over(w)).withColumn("start", F.col("end") - F.col("c"))
+    place = _slice(F.col("x"), F.col("lo"), F.col("hi"))
+    tagged = (long.join(F.broadcast(brackets), "g").where(F.col("x") <= F.col("hi"))
+              .select("g", "qi", "n", place, F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("v")))
+    counts = tagged.groupBy("g", "qi", "slice", "v").agg(F.count("*").alias("c"), F.max("n").alias("n"))
 
     q_of = F.element_at(F.array(*[F.lit(q) for q in probs]), F.col("qi") + 1)
-    located = ranked.join(F.broadcast(brackets.select("g", "qi", "n")), ["g", "qi"])
     pos = q_of * (F.col("n") - 1)
     r0 = F.floor(pos)
     r1 = F.least(r0 + 1, F.col("n") - 1)
-    inside = ~F.col("below")
-    hit0 = inside & (F.col("start") <= r0) & (r0 < F.col("end"))
-    hit1 = inside & (F.col("start") <= r1) & (r1 < F.col("end"))
+    located = _near_ranks(counts, ["g", "qi"], r0, r1)
+    hit0 = (F.col("start") <= r0) & (r0 < F.col("end"))
+    hit1 = (F.col("start") <= r1) & (r1 < F.col("end"))
     found = (located.groupBy("g", "qi")
              .agg(F.max(F.when(hit0, F.col("v"))).alias("v0"),
                   F.max(F.when(hit1, F.col("v"))).alias("v1")))
@@ -133,21 +152,18 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
     tagged = (values.select("x", stats.alias("_s"))
               .select("x", s["n"].alias("n"), F.explode(F.array(*per_q)).alias("b"))
               .where(F.col("x") <= F.col("b.hi"))
-              .select(F.col("b.qi").alias("qi"), "n", (F.col("x") < F.col("b.lo")).alias("below"),
+              .select(F.col("b.qi").alias("qi"), "n", _slice(F.col("x"), F.col("b.lo"), F.col("b.hi")),
                       F.when(F.col("x") >= F.col("b.lo"), F.col("x")).alias("v")))
-    counts = tagged.groupBy("qi", "below", "v").agg(F.count("*").alias("c"), F.max("n").alias("n"))
-    w = (Window.partitionBy("qi").orderBy(F.desc("below"), F.asc("v"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = counts.withColumn("end", F.sum("c").over(w)).withColumn("start", F.col("end") - F.col("c"))
+    counts = tagged.groupBy("qi", "slice", "v").agg(F.count("*").alias("c"), F.max("n").alias("n"))
 
     n = F.col("n")
     q_arr = F.array(*[F.lit(q) for q in probs])
     pos = F.element_at(q_arr, F.col("qi") + 1) * (n - 1)
     r0 = F.floor(pos)
     r1 = F.least(r0 + 1, n - 1)
-    inside = ~F.col("below")
-    hit0 = inside & (F.col("start") <= r0) & (r0 < F.col("end"))
-    hit1 = inside & (F.col("start") <= r1) & (r1 < F.col("end"))
+    ranked = _near_ranks(counts, ["qi"], r0, r1)
+    hit0 = (F.col("start") <= r0) & (r0 < F.col("end"))
+    hit1 = (F.col("start") <= r1) & (r1 < F.col("end"))
     # At most two rows per q survive; one global aggregation gathers them.
     # With no values at all it still gives one row, with n null.
     hits = ranked.where(hit0 | hit1).select("qi", "n", F.when(hit0, F.col("v")).alias("v0"),

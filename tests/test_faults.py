@@ -102,3 +102,18 @@ def test_selected_albums_are_the_first_of_the_whole_order(spark):
     assert key == sorted(key)
     some = collection.select_albums(spark, data_dir(), limit=137).orderBy("rank").collect()
     assert some == everything[:137]
+
+
+def test_exact_quantiles_of_distinct_skewed_and_huge_values(spark):
+    from chartwise.operators.quantiles import exact_quantiles, exact_quantiles_by_column
+
+    draw = np.random.default_rng(1)
+    values = np.concatenate([draw.lognormal(3, 4, 40_000), np.full(15_000, 7.0), [-1e308, 1e308]])
+    df = spark.createDataFrame([(float(v), -float(v)) for v in values], "a double, b double")
+    probs = [0.0, 0.001, 0.25, 0.5, 0.9, 0.9999, 1.0]
+    for column, sign in (("a", 1), ("b", -1)):
+        found = {r.q: r.value for r in exact_quantiles(df, column, probs).collect()}
+        assert found == pytest.approx(dict(zip(probs, np.quantile(sign * values, probs))), rel=1e-12)
+    both = {(r.column_name, r.q): r.value for r in exact_quantiles_by_column(df, ["a", "b"], probs).collect()}
+    assert both[("a", 0.9)] == pytest.approx(np.quantile(values, 0.9), rel=1e-12)
+    assert both[("b", 0.25)] == pytest.approx(np.quantile(-values, 0.25), rel=1e-12)

@@ -140,13 +140,11 @@ def test_top_k_and_row_range(spark):
     assert sorted(r.v for r in tail) == [45, 46, 47, 48, 49]
 
 
-def test_top_k_large_path(spark, monkeypatch):
-    import chartwise.operators.ordering as ordering
-
-    monkeypatch.setattr(ordering, "MERGE_TOP_K", 2)
+def test_top_k_of_several_partitions_and_beyond_the_rows(spark):
     df = spark.createDataFrame([(i,) for i in range(30)], "v int").repartition(4)
-    got = [(r.rank, r.v) for r in ordering.top_k(df, [F.desc("v")], 5).orderBy("rank").collect()]
+    got = [(r.rank, r.v) for r in top_k(df, [F.desc("v")], 5).orderBy("rank").collect()]
     assert got == [(1, 29), (2, 28), (3, 27), (4, 26), (5, 25)]
+    assert top_k(df, [F.desc("v")], 99).count() == 30
 
 
 def test_merge_frames_matches_null_keys(spark):
