@@ -64,21 +64,26 @@ def band(artists: DataFrame, lo: float = 0.85, mid: float = 0.9, hi: float = 0.9
             .withColumn("p90_whole", c["mid"].cast("long")).drop("_cuts"))
 
 
-def popularity_band(spark: SparkSession, base_dir: str, max_track: int = 500,
-                    population_max_tracks: int = 500) -> DataFrame:
+def handled_band(socials: DataFrame, twitter: DataFrame, albums: DataFrame, max_track: int = 500,
+                 population_max_tracks: int = 500) -> DataFrame:
     """Artists with a known handle near the popularity threshold.
 
     Population: artists with a matched handle and at most 500 tracks. The
     band is taken over that population and only then cut to ``max_track``.
     """
-    t = Tables(spark, base_dir)
-    per_artist = max_followers(socials_with_known_handle(t.artist_socials, t.twitter))
-    population = (per_artist.join(track_totals(t.albums), "artist_id")
+    per_artist = max_followers(socials_with_known_handle(socials, twitter))
+    population = (per_artist.join(track_totals(albums), "artist_id")
                   .where(F.col("total_tracks") <= population_max_tracks))
     return (band(population).where(F.col("total_tracks") <= max_track)
             .select("artist_id", "follower_count", "total_tracks", "p90_whole"))
 
 
+def popularity_band(spark: SparkSession, base_dir: str, max_track: int = 500,
+                    population_max_tracks: int = 500) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return handled_band(t.artist_socials, t.twitter, t.albums, max_track, population_max_tracks)
+
+
 def popularity_band_all(spark: SparkSession, base_dir: str, max_track: int = 200) -> DataFrame:
     """All artists of up to ``max_track`` tracks near the popularity threshold.
 

@@ -36,7 +36,7 @@ def stream_album_year_counts(spark: SparkSession, base_dir: str, out_dir: str |
     return table.read()
 
 
-def _complete_parts(spark: SparkSession, folder: str) -> list[str]:
+def complete_parts(spark: SparkSession, folder: str) -> list[str]:
     """The ``part=...`` folders under ``folder`` that Spark's committer finished."""
     names = sorted(n for n in list_names(spark, folder) if n.startswith("part="))
     return [f"{folder}/{n}" for n in names if is_complete(spark, f"{folder}/{n}")]
@@ -75,7 +75,7 @@ def stream_best_followers(spark: SparkSession, base_dir: str, out_dir: str | Non
          .write.mode("overwrite").parquet(f"{changes_dir}/part=e{epoch:09d}"))
 
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/checkpoint")
-    parts = _complete_parts(spark, changes_dir)
+    parts = complete_parts(spark, changes_dir)
     if not parts:
         return spark.createDataFrame([], BEST_FOLLOWERS)
     changes = spark.read.schema(CHANGES).parquet(*parts)
