@@ -27,7 +27,7 @@ NO_MERGE = np.iinfo(np.int64).max
 
 #: White space outside ASCII, as UTF-8; texts with any are cut by the full pattern.
 _WIDE_SPACE = rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
 #: The vocabulary's published split pattern, and the same for newline-separated chunks.
 _SPLIT = regex.compile(rf"{_WORDS}|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
@@ -103,22 +103,31 @@ class ByteBpe:
         pieces = [p.encode() for part in parts for p in _SPLIT.findall(part.decode("utf-8", "replace"))]
         return len(parts) - 1 + int(self.count_symbols(pieces).sum())
 
-    def count_block(self, block: TextBlock) -> np.ndarray:
-        """Tokens of each text of a block."""
+    @staticmethod
+    def spans(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Chunks, and the white space between them as the split pattern cuts it.
+
+        Returns start, stop, text, and whether the span is a chunk.
+        """
         spaced = (block.starts > 0) & (block.data[block.starts - 1] == 32)
-        chunk_starts = block.starts - spaced
         gaps = np.maximum(np.concatenate(([0], block.stops[:-1])), block.begins[block.doc])
-        last = np.searchsorted(block.starts, block.ends) - 1
-        tails = np.where((last >= 0) & (np.diff(last, prepend=-1) > 0), block.stops[last] if len(block.stops) else 0,
-                         block.begins)
-        # Before a chunk: all white space but its last character, then that one unless the chunk took it.
-        starts = np.concatenate([chunk_starts, gaps, block.starts - 1, tails])
-        stops = np.concatenate([block.stops, block.starts - 1, block.starts - spaced, block.ends])
-        doc = np.concatenate([block.doc, block.doc, block.doc, np.arange(len(block))])
-        is_chunk = np.arange(len(starts)) < len(block.starts)
-        single = (np.arange(len(starts)) >= 2 * len(gaps)) & (np.arange(len(starts)) < 3 * len(gaps))
-        full = (stops > starts) & ~(single & (starts < np.concatenate([gaps, gaps, gaps, tails])))
-        starts, stops, doc, is_chunk = starts[full], stops[full], doc[full], is_chunk[full]
+        final = np.searchsorted(block.starts, block.ends) - 1  # each text's last word
+        has_words = np.diff(final, prepend=-1) > 0
+        tails = block.begins.copy()
+        tails[has_words] = block.stops[final[has_words]]
+        groups = [
+            (block.starts - spaced, block.stops, block.doc),
+            (gaps, block.starts - 1, block.doc),  # white space before a chunk, without its last character
+            (np.maximum(gaps, block.starts - 1), block.starts - spaced, block.doc),  # that one, unless in the chunk
+            (tails, block.ends, np.arange(len(block))),  # white space that ends a text
+        ]
+        starts, stops, doc = (np.concatenate(parts) for parts in zip(*groups))
+        full = np.flatnonzero(stops > starts)
+        return starts[full], stops[full], doc[full], full < len(block.starts)
+
+    def count_block(self, block: TextBlock) -> np.ndarray:
+        """Tokens of each text of a block."""
+        starts, stops, doc, is_chunk = self.spans(block)
         keys, first, index = np.unique(block.hashes(starts, stops), return_index=True, return_inverse=True)
         keys = keys.tolist()
         if len(self.seen) > REMEMBERED:

@@ -27,8 +27,8 @@ WORD_END = "</w>"
 REMEMBERED = 500_000
 
 #: The vocabulary's published split pattern; a newline stands between chunks.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r \x85\xa0  -    "
-                        r" 　\p{L}\p{N}]+|\n")
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f"
+                        r"\u205f\u3000\p{L}\p{N}]+|\n")
 
 
 class WordBpe:
