@@ -33,6 +33,8 @@ BANDS, ROWS = 16, 4
 HUBS = 3
 #: Texts in a bucket up to which all of them are compared with each other.
 SMALL_BUCKET = 12
+#: Hashed ids that a broadcast table of texts to compare can hold.
+ID_SLOTS = 1 << 20
 #: Words in fewer than one text of this many all count as equally rare.
 RARE = 1000
 
@@ -186,7 +188,11 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, rarity: Rarity) -> DataFram
             yield batch.select(["a", "b"]).filter(pa.array(alike))
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(
+    # Few texts are compared. A table of at most ID_SLOTS hashed ids drops most others
+    # while they are scanned, so that only the rest is shuffled for the exact join.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).alias("slot")
+    near = docs.select("doc_id", "text", slot).join(F.broadcast(needed.select(slot).distinct()), "slot", "left_semi")
+    sets = materialize(near.drop("slot").join(needed, "doc_id", "left_semi").mapInArrow(
         shingles, "doc_id long, runs array<long>, weights array<float>"))
     # The hub (many pairs) is joined last, so each other text travels to it once.
     return pairs.join(sets.toDF("a", "a_runs", "a_weights"), "a").join(sets.toDF("b", "b_runs", "b_weights"), "b") \
