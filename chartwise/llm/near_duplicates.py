@@ -8,8 +8,12 @@ similarity. Samples are banded; texts that share a band are compared exactly.
 
 Equal texts are reduced to one before anything is compared. In a band's
 bucket every text is compared with the bucket's hubs, the texts that meet the
-most others over all bands; in small buckets all texts are compared. So the
-number of comparisons grows with the texts, not with the square of a group.
+most others over all bands; in small buckets all texts are compared. What this
+leaves apart in large buckets is found by rare runs: two texts of a similarity
+of 0.8 share one of their rarest runs, so texts of different groups that share
+one are compared too, and no pair that shares a band is lost. This last step
+can take many comparisons where a large group has many texts around it that are
+only somewhat like it.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -137,11 +141,15 @@ def text_signatures(docs: DataFrame, rarity: Rarity) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, digest binary, bands array<long>")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs of texts to compare, from their band keys (columns text_id, bands)."""
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """Places of texts (columns text_id, bands) in buckets of n > 1 texts: band, key, text_id, n."""
     places = texts.select("text_id", F.posexplode("bands").alias("band", "key"))
     sizes = places.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1")
-    places = materialize(places.join(sizes, ["band", "key"]))
+    return materialize(places.join(sizes, ["band", "key"]))
+
+
+def candidate_pairs(places: DataFrame) -> DataFrame:
+    """Pairs of texts to compare first: all in small buckets, those with a hub in large ones."""
     met = places.groupBy("text_id").agg(F.sum("n").alias("met"))
     ranked = places.join(met, "text_id").withColumn("place", F.struct("met", "text_id"))
     with_hub = None
@@ -157,6 +165,33 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
         F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b")).distinct()
 
 
+def rare_run_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of texts in different groups that can reach SIMILARITY, from their weighted runs.
+
+    Two such texts have SIMILARITY of either's runs (or of their weight) in
+    common. So with the runs of all texts in one order, they share a run among
+    the first ones of each, up to where less than SIMILARITY of the text is
+    left. The rarest runs come first, as few texts share them.
+    """
+    runs = sets.dropDuplicates(["doc_id", "runs"]).select(
+        "doc_id", F.xxhash64("runs").alias("text_key"), F.explode(F.arrays_zip("runs", "weights")).alias("run")) \
+        .select("doc_id", "text_key", "run.runs", "run.weights").toDF("text_id", "text_key", "run", "weight")
+    ranked = runs.join(runs.groupBy("run").agg(F.count("*").alias("n")), "run")
+    text = Window.partitionBy("text_id", "text_key")
+    onward = text.orderBy(F.desc("n"), F.desc("run")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = F.greatest(*[F.sum(size).over(onward) / F.sum(size).over(text) for size in (F.lit(1.0), F.col("weight"))])
+    # The margin is for rounding.
+    first = ranked.withColumn("left", left).filter((F.col("left") >= SIMILARITY - 1e-5) & (F.col("n") > 1))
+    places = materialize(first.select("text_id", "run").join(groups.toDF("text_id", "group"), "text_id", "left")
+                         .withColumn("group", F.coalesce("group", "text_id")))
+    # Texts of a run's main group meet only those of its other groups.
+    main = places.groupBy("run", "group").agg(F.count("*").alias("n")).groupBy("run").agg(
+        F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).filter("groups > 1")
+    others = places.join(main, "run").filter("group != main").select("run", "text_id", "group")
+    met = others.join(places.toDF("other", "run", "other_group"), "run").filter("group != other_group")
+    return met.select(F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b")).distinct()
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """The larger of the weighted and the plain Jaccard similarity of two sorted weighted sets."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -164,8 +199,8 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return max(common / (a[1].sum() + b[1].sum() - common), len(i) / (len(a[0]) + len(b[0]) - len(i)))
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, rarity: Rarity) -> DataFrame:
-    """The pairs (a, b) of documents whose similarity reaches SIMILARITY."""
+def weighted_sets(docs: DataFrame, pairs: DataFrame, rarity: Rarity) -> DataFrame:
+    """Weighted runs of every document in the pairs: doc_id, runs, weights."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,6 +213,18 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, rarity: Rarity) -> DataFram
                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(weights.astype(np.float32)))],
                     ["doc_id", "runs", "weights"])
 
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Few texts are compared. A table of at most ID_SLOTS hashed ids drops most others
+    # while they are scanned, so that only the rest is shuffled for the exact join.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).alias("slot")
+    near = docs.select("doc_id", "text", slot).join(F.broadcast(needed.select(slot).distinct()), "slot", "left_semi")
+    return materialize(near.drop("slot").join(needed, "doc_id", "left_semi").mapInArrow(
+        shingles, "doc_id long, runs array<long>, weights array<float>"))
+
+
+def similar_pairs(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents whose similarity reaches SIMILARITY, from their weighted runs."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = []
@@ -187,13 +234,6 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, rarity: Rarity) -> DataFram
             alike = np.fromiter((similarity(x, y) >= SIMILARITY for x, y in zip(*sets)), bool, batch.num_rows)
             yield batch.select(["a", "b"]).filter(pa.array(alike))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # Few texts are compared. A table of at most ID_SLOTS hashed ids drops most others
-    # while they are scanned, so that only the rest is shuffled for the exact join.
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).alias("slot")
-    near = docs.select("doc_id", "text", slot).join(F.broadcast(needed.select(slot).distinct()), "slot", "left_semi")
-    sets = materialize(near.drop("slot").join(needed, "doc_id", "left_semi").mapInArrow(
-        shingles, "doc_id long, runs array<long>, weights array<float>"))
     # The hub (many pairs) is joined last, so each other text travels to it once.
     return pairs.join(sets.toDF("a", "a_runs", "a_weights"), "a").join(sets.toDF("b", "b_runs", "b_weights"), "b") \
         .mapInArrow(compare, "a long, b long")
@@ -214,8 +254,13 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
     bands = signed.join(texts, F.col("doc_id") == F.col("text_id"), "left_semi").dropDuplicates(["doc_id"]) \
         .select(F.col("doc_id").alias("text_id"), "bands")
-    links = similar_pairs(docs, materialize(candidate_pairs(bands)), rarity)
-    groups = connected_components(links).toDF("text_id", "component")
+    places = shared_buckets(bands)
+    pairs = materialize(candidate_pairs(places))
+    sets = weighted_sets(docs, pairs, rarity)
+    groups = connected_components(similar_pairs(sets, pairs))
+    crowded = places.filter(F.col("n") > SMALL_BUCKET).select(F.col("text_id").alias("doc_id")).distinct()
+    apart = materialize(rare_run_pairs(sets.join(crowded, "doc_id", "left_semi"), groups))
+    groups = connected_components(groups.toDF("a", "b").union(similar_pairs(sets, apart))).toDF("text_id", "component")
     texts = texts.join(groups, "text_id", "left").select(
         "digest", F.coalesce("component", "text_id").alias("group_id"))
     return signed.select("doc_id", "digest").join(texts, "digest").select("doc_id", "group_id")

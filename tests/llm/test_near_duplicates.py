@@ -4,7 +4,9 @@ import random
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from chartwise.llm import near_duplicates
 from chartwise.llm.components import connected_components
 from chartwise.llm.near_duplicates import duplicate_groups, similarity
 from llm_tables import WORDS, prose, table
@@ -40,6 +42,16 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert [rows[k] for k in range(len(texts))] == smallest_in_group(len(texts), links)
 
 
+def test_similar_texts_in_a_large_bucket_need_no_hub(spark, monkeypatch):
+    originals = [prose(k, 150) for k in range(20)]
+    texts = originals + [changed(text, k, 3) for k, text in enumerate(originals)]
+    sign = near_duplicates.text_signatures
+    monkeypatch.setattr(near_duplicates, "text_signatures", lambda docs, rarity: sign(docs, rarity).withColumn(
+        "bands", F.array(F.lit(1).cast("long"))))
+    rows = {r.doc_id: r.group_id for r in duplicate_groups(table(spark, texts)).collect()}
+    assert rows == {k: k % 20 for k in range(40)}
+
+
 def test_odd_rows_are_grouped_by_equal_text(odd_documents, odd_texts, no_documents):
     rows = {r.doc_id: r.group_id for r in duplicate_groups(odd_documents).collect()}
     assert len(rows) == len(odd_texts)
