@@ -14,16 +14,24 @@ from pyspark.sql import functions as F
 from chartwise.schemas import AUDIO_FEATURES, INT_FEATURES
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let ``spark`` parse objects that repeat a key, which are valid JSON.
+
+    A stream keeps the settings that its session has when it starts, so a
+    streaming job calls this first.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parsed(payload: Column | str = "payload") -> Column:
     """The body as VARIANT; null unless the whole text is one valid JSON value.
 
     ``try_parse_json`` ignores what follows the first value. So the body is
     parsed as the first element of an array whose second is its own hash: text
-    after the body breaks the array or adds an element. A repeated key in an
-    object is valid JSON, which Spark must be told to accept.
+    after the body breaks the array or adds an element.
     """
     payload = F.col(payload) if isinstance(payload, str) else payload
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    accept_repeated_keys(SparkSession.active())
     end = F.xxhash64(payload)
     both = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), end.cast("string"), F.lit("]")))
     whole = (F.try_variant_get(both, "$[1]", "bigint") == end) & F.try_variant_get(both, "$[2]", "variant").isNull()

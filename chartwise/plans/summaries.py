@@ -66,7 +66,8 @@ def inferred_types(df: DataFrame, table_name: str) -> DataFrame:
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             x = F.col(f.name).cast("double")
             valid = x.isNotNull() & ~F.isnan(x)
-            whole = x.try_cast("long").cast("double") == x
+            # The cast gives the largest BIGINT for anything above it, which as a double is 2^63.
+            whole = (x.try_cast("long").cast("double") == x) & (x < 2.0 ** 63)
             checks += [F.count_if(valid).alias(f"v_{f.name}"),
                        F.count_if(valid & F.coalesce(whole, F.lit(False))).alias(f"w_{f.name}")]
         elif isinstance(f.dataType, (T.ByteType, T.ShortType, T.LongType)):

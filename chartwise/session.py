@@ -19,6 +19,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Response bodies may repeat a key in an object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state (per-artist totals, say) lives in RocksDB off the JVM
     # heap, so the number of keys is limited by disk, not executor memory.
     "spark.sql.streaming.stateStore.providerClass":

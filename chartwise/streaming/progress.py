@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.functions.payloads import album_tracks, is_readable
+from chartwise.functions.payloads import accept_repeated_keys, album_tracks, is_readable
 from chartwise.session import work_dir
 from chartwise.streaming.counts import complete_parts
 from chartwise.streaming.sources import run_to_end, stream_table
@@ -29,6 +29,7 @@ def stream_collection_progress(spark: SparkSession, base_dir: str, out_dir: str
     response still moves its tracks to the day it was fetched.
     """
     out_dir = out_dir or work_dir(spark, "stream_collection_progress")
+    accept_repeated_keys(spark)
 
     def publish(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartwise.functions.payloads import is_readable
-from chartwise.plans import classifier, collection, influence, loading
+from chartwise.plans import classifier, collection, influence, loading, summaries
 from chartwise.plans.accounts import parse_count
 from chartwise.sources.store import VersionedTable
-from chartwise.streaming import counts
+from chartwise.streaming import counts, progress
 from tests.conftest import data_dir
 
 
@@ -117,3 +117,20 @@ def test_exact_quantiles_of_distinct_skewed_and_huge_values(spark):
     both = {(r.column_name, r.q): r.value for r in exact_quantiles_by_column(df, ["a", "b"], probs).collect()}
     assert both[("a", 0.9)] == pytest.approx(np.quantile(values, 0.9), rel=1e-12)
     assert both[("b", 0.25)] == pytest.approx(np.quantile(-values, 0.25), rel=1e-12)
+
+
+@pytest.mark.parametrize("value, kind", [(2.0 ** 63, "DOUBLE"), (-(2.0 ** 63), "BIGINT"), (2.0 ** 53, "BIGINT"), (-1e30, "DOUBLE")])
+def test_whole_numbers_beyond_64_bits_stay_double(spark, value, kind):
+    table = spark.createDataFrame([(value,), (float("nan"),), (None,)], "x double")
+    assert summaries.inferred_types(table, "t").first().inferred_type == kind
+
+
+def test_a_stream_reads_bodies_that_repeat_a_key(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    own.conf.set("spark.sql.session.timeZone", "UTC")
+    rows = [(1, '{"albums":[],"albums":[null]}'), (2, '{"albums":[]')]  # made up for this test
+    own.createDataFrame(rows, "batch_id long, payload string").withColumn("fetched_at", F.lit("2020-05-01").cast("timestamp")) \
+        .write.parquet(str(tmp_path / "t" / "album_payloads.parquet"))
+    day = progress.stream_collection_progress(own, str(tmp_path / "t"), str(tmp_path / "out")).first()
+    assert (day.responses, day.unreadable) == (2, 1)
