@@ -1,21 +1,23 @@
 """k-means over numeric columns.
 
-The first centres are spread out: each next one is drawn with a probability
-that grows with the squared distance to the nearest centre chosen so far. The
-draw is a race of hashed numbers, so it needs one aggregation and gives the
-same row on any cluster layout. Then every round assigns all rows and moves
-each centre to the mean of its rows, in one aggregation.
+Spark's own k-means finds the centres. It may leave a group empty or stop
+early, so rounds over the rows follow, one aggregation each, until every group
+has rows and its centre is their mean. That takes two rounds as a rule.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows that may still change their group when the rounds end, as a share of all.
 MOVING = 0.001
+#: Squared distance, next to the squared values, up to which a row is its centre.
+ROUNDING = 1e-24
 
 
 def scaled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,33 +44,23 @@ def nearest(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> Colum
         f"named_struct('d2', {squared_distance(columns, c)}, 'g', {g})" for g, c in enumerate(centres))))
 
 
-def spread_centres(points: DataFrame, key: str, columns: Sequence[str], k: int, seed: int) -> list[tuple[float, ...]]:
-    """Up to ``k`` different rows' values, far from each other; fewer if there are fewer different rows."""
-    centres: list[tuple[float, ...]] = []
-    for number in range(k):
-        dice = (F.pmod(F.xxhash64(F.lit(seed), F.lit(number), F.col(key)), F.lit(1 << 52)) + 1) / float(1 << 52)
-        weight = nearest(columns, centres)["d2"] if centres else F.lit(1.0)
-        ahead = -F.log(dice) / weight
-        found = points.where(weight > 0).agg(
-            F.min_by(F.struct(*columns), F.struct(ahead, key)).alias("row"), F.min(ahead).alias("ahead")).first()
-        if found.ahead is None:
-            break
-        centres.append(tuple(found.row))
-    return centres
+def library_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> list[tuple[float, ...]]:
+    """Centres by Spark's k-means with spread-out seeding; fewer than ``k`` if fewer rows differ."""
+    rows = points.select(array_to_vector(F.array(*columns)).alias("features"))
+    return [tuple(map(float, c)) for c in KMeans(k=k, seed=seed, maxIter=200).fit(rows).clusterCenters()]
 
 
-def group_rows(points: DataFrame, key: str, columns: Sequence[str], k: int, seed: int = 0, max_rounds: int = 300) -> DataFrame:
+def group_rows(points: DataFrame, columns: Sequence[str], k: int, seed: int = 0, max_rounds: int = 100) -> DataFrame:
     """Add ``g`` (group, from 0) and ``distance`` to the mean of the group's rows.
 
-    ``points`` is read once a round, so pass a stored table; ``key`` names its
-    rows and no column may hold nulls. At most the share MOVING of the rows
-    is nearer to another group's mean than to its own. No group is empty, and
-    there are ``k`` if that many rows differ.
+    ``points`` is read once a round, so pass a stored table, without nulls in
+    ``columns``. At most the share MOVING of the rows is nearer to another
+    group's mean than to its own. No group is empty, and there are ``k`` if
+    that many rows differ.
     """
-    centres = spread_centres(points, key, columns, k, seed)
-    if not centres:
+    if points.isEmpty():
         return points.withColumn("g", F.lit(0)).withColumn("distance", F.lit(0.0))
-    before = centres
+    centres = before = library_centres(points, columns, k, seed)
     for _ in range(max_rounds):
         # Rows by the centres of this round; how many of them stood elsewhere in the round before?
         at = points.select(*columns, nearest(columns, centres)["g"].alias("g"), nearest(columns, before)["g"].alias("was"))
@@ -82,15 +74,17 @@ def group_rows(points: DataFrame, key: str, columns: Sequence[str], k: int, seed
             distance = F.expr("sqrt(CASE g {} END)".format(" ".join(
                 f"WHEN {g} THEN {squared_distance(columns, c)}" for g, c in enumerate(centres))))
             return own.withColumn("distance", distance)
-        means = [tuple(rows[g][c] for c in columns) if g in rows else None for g in range(len(centres))]
+        means = [tuple(rows[g][c] for c in columns) if g in rows else None for g in range(k)]
         empty = means.count(None)
         if empty:
             # An empty group starts again at one of the rows farthest from their centres.
             far = points.select(*columns, nearest(columns, centres)["d2"].alias("d2")).distinct().orderBy(
                 F.desc("d2"), *columns).limit(empty).collect()
-            spare = iter([tuple(r[c] for c in columns) for r in far])
-            centres = [m or next(spare) for m in means]
-            before = centres
+            spare = [tuple(r[c] for c in columns) for r in far if r.d2 > ROUNDING * (1 + sum(r[c] ** 2 for c in columns))]
+            if spare or len(rows) < len(centres):
+                centres = before = [m for m in means if m] + spare
+            else:  # fewer rows differ than groups were asked for
+                k = len(centres)
         else:
             before, centres = centres, means
     raise RuntimeError(f"groups still changed after {max_rounds} rounds")

@@ -26,10 +26,10 @@ def artist_sound_groups(spark: SparkSession, base_dir: str, groups: int = SOUND_
     """
     out_dir = out_dir or work_dir(spark, "artist_sound_groups")
     means = audio_means(Tables(spark, base_dir).tracks, ARTIST_AUDIO_MEANS).na.drop()
-    points = materialize(scaled(materialize(means), ARTIST_AUDIO_MEANS))
+    means = materialize(means)
     popular = popular_artists(spark, base_dir).select("artist_id", F.lit(True).alias("popular"))
     placed = materialize(
-        group_rows(points, "artist_id", ARTIST_AUDIO_MEANS, groups, seed).join(popular, "artist_id", "left")
+        group_rows(scaled(means, ARTIST_AUDIO_MEANS), ARTIST_AUDIO_MEANS, groups, seed).join(popular, "artist_id", "left")
         .select("artist_id", (F.col("g") + 1).cast("int").alias("sound_group"), "distance",
                 F.coalesce("popular", F.lit(False)).alias("popular")))
     (placed.join(means, "artist_id").groupBy("sound_group")

@@ -43,7 +43,7 @@ def test_artists_are_nearest_to_their_own_group(spark, scale, tmp_path):
 
 def grouped(spark, values, k):
     points = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(values)], "id long, a double, b double")
-    rows = group_rows(points, "id", ["a", "b"], k).orderBy("id").collect()
+    rows = group_rows(points, ["a", "b"], k).orderBy("id").collect()
     return np.array([r.g for r in rows]), np.array([r.distance for r in rows])
 
 
