@@ -1,25 +1,16 @@
 """The collection job as a stream: responses arrive, tracks are stored once.
 
-Album and feature responses are read as two file streams and handled by one
-query over their union, so each micro-batch sees whatever arrived in either.
-A micro-batch with id N:
-
-1. writes its unreadable response rows to ``quarantine/part=N``;
-2. lands its flattened album tracks and its parsed features under
-   ``landing_tracks/part=N`` and ``landing_features/part=N``;
-3. keeps, in ``pending_tracks/part=N``, the tracks (earlier backlog plus
-   new) that still have no feature, so later micro-batches read only that
-   backlog rather than every track ever landed;
-4. finds the newly completed tracks, the new tracks joined to every landed
-   feature plus the earlier backlog joined to the new features, keeps one
-   row per (track_id, album_id, artist_id), removes keys already stored,
-   and writes the rest to ``stored/part=N``.
-
-Every write of micro-batch N replaces its own ``part=N`` folder and reads
-only parts before N (or N itself for landed inputs), so a replayed
-micro-batch writes the same rows again and no key is stored twice. The
-stored table is ``stored/part=base`` (the starting track table with one row
-per key) plus all micro-batch parts.
+Album responses, feature responses and the starting track table are three file
+streams. Tracks meet their features in a stream-to-stream join on the track
+id, whichever comes first, and each (track_id, album_id, artist_id) passes
+once. Both steps keep their keys in Spark's state store, so a micro-batch
+looks up its own keys and never scans what was stored before. The file sink
+records which files of which micro-batch count, so a restart neither loses nor
+repeats a row.
+
+Features may arrive at any time, so state is kept for good: one entry for each
+key. With the RocksDB state store it lies on disk. The number of state
+partitions is that of ``spark.sql.shuffle.partitions`` at the first run.
 """
 
 from __future__ import annotations
@@ -27,114 +18,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwise.functions.payloads import album_tracks, is_readable, track_features
-from chartwise.operators.dedup import any_row_per_key, null_safe_key_condition
+from chartwise.functions.payloads import accept_repeated_keys, album_tracks, is_readable, track_features
 from chartwise.plans.collection import TRACK_COLUMNS
 from chartwise.schemas import TRACK_KEY, TRACKS
 from chartwise.session import work_dir
-from chartwise.sources.store import is_complete
-from chartwise.sources.tables import table_path
 from chartwise.streaming.sources import run_to_end, stream_table
 
-BASE = "base"
-
-
-def _part(epoch: int) -> str:
-    return f"e{epoch:09d}"
 
+def unreadable_responses(albums: DataFrame, features: DataFrame) -> DataFrame:
+    """Response rows whose body cannot be read, with their batch and fetch time, to be fetched again."""
+    def bad(rows: DataFrame, table: str, key: str, chunk_no) -> DataFrame:
+        return rows.where(~is_readable("payload", key)).select(
+            F.lit(table).alias("source_table"), "batch_id", chunk_no.alias("chunk_no"), "fetched_at",
+            F.char_length("payload").alias("payload_chars"))
 
-def _read_parts(spark: SparkSession, folder: str, schema, upto: str, include: bool) -> DataFrame:
-    """Rows of the ``part=...`` folders before (or up to) ``upto``."""
-    from chartwise.sources.store import list_names
+    return bad(albums, "album_payloads", "albums", F.lit(None).cast("int")).union(
+        bad(features, "feature_payloads", "audio_features", F.col("chunk_no")))
 
-    parts = [n.split("=", 1)[1] for n in list_names(spark, folder) if n.startswith("part=")]
-    keep = [p for p in parts if (p <= upto if include else p < upto)
-            and is_complete(spark, f"{folder}/part={p}")]
-    if not keep:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{folder}/part={p}" for p in sorted(keep)])
 
-
-def _latest_part(spark: SparkSession, folder: str, schema, before: str) -> DataFrame:
-    """The newest complete ``part=...`` folder before ``before`` (empty if none)."""
-    from chartwise.sources.store import list_names
-
-    parts = sorted(n.split("=", 1)[1] for n in list_names(spark, folder) if n.startswith("part="))
-    parts = [p for p in parts if p < before and is_complete(spark, f"{folder}/part={p}")]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/part={parts[-1]}")
+def complete_tracks(stored: DataFrame, albums: DataFrame, features: DataFrame) -> DataFrame:
+    """One row per track key: of the stored tracks, or of fetched ones once their features are there."""
+    tracks = album_tracks(albums).where(F.col("track_id").isNotNull()).drop("batch_id", "fetched_at")
+    found = track_features(features).drop("batch_id", "chunk_no", "fetched_at").withColumnRenamed("track_id", "of_track")
+    joined = tracks.join(found, F.col("track_id") == F.col("of_track")).select(*TRACK_COLUMNS)
+    return stored.select(*TRACK_COLUMNS).union(joined).dropDuplicates(list(TRACK_KEY))
 
 
 def stream_ingest_tracks(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the streaming collection job over everything available; return the stored table."""
-    root = out_dir or work_dir(spark, "stream_ingest_tracks")
-    stored_dir, tracks_dir, feats_dir = f"{root}/stored", f"{root}/landing_tracks", f"{root}/landing_features"
-    pending_dir = f"{root}/pending_tracks"
-
-    base = f"{stored_dir}/part={BASE}"
-    if not is_complete(spark, base):
-        seed = spark.read.schema(TRACKS).parquet(table_path(base_dir, "tracks"))
-        any_row_per_key(seed, list(TRACK_KEY)).write.mode("overwrite").parquet(base)
+    """Run the streaming collection job over everything available; return the stored table.
 
-    albums = stream_table(spark, base_dir, "album_payloads", max_files_per_trigger).select(
-        F.lit("album").alias("kind"), "batch_id", F.lit(None).cast("int").alias("chunk_no"),
-        "fetched_at", "payload")
-    feats = stream_table(spark, base_dir, "feature_payloads", max_files_per_trigger).select(
-        F.lit("feature").alias("kind"), "batch_id", "chunk_no", "fetched_at", "payload")
-
-    track_schema = album_tracks(spark.createDataFrame([], "batch_id long, fetched_at timestamp, payload string")).schema
-    feat_schema = track_features(spark.createDataFrame(
-        [], "batch_id long, chunk_no int, fetched_at timestamp, payload string")).schema
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        part = _part(epoch)
-        batch = batch.persist()
-        readable = F.when(F.col("kind") == "album", is_readable("payload", "albums")).otherwise(
-            is_readable("payload", "audio_features"))
-        (batch.where(~readable)
-         .select(F.when(F.col("kind") == "album", "album_payloads").otherwise("feature_payloads")
-                 .alias("source_table"), "batch_id", "chunk_no", "fetched_at",
-                 F.char_length("payload").alias("payload_chars"))
-         .write.mode("overwrite").parquet(f"{root}/quarantine/part={part}"))
-        album_tracks(batch.where(F.col("kind") == "album")).write.mode("overwrite").parquet(
-            f"{tracks_dir}/part={part}")
-        track_features(batch.where(F.col("kind") == "feature").drop("kind")).write.mode("overwrite").parquet(
-            f"{feats_dir}/part={part}")
-        batch.unpersist()
-
-        new_t = spark.read.schema(track_schema).parquet(f"{tracks_dir}/part={part}")
-        new_f = spark.read.schema(feat_schema).parquet(f"{feats_dir}/part={part}")
-        all_f = _read_parts(spark, feats_dir, feat_schema, part, include=True)
-        # Earlier tracks that matched a feature are stored already, and a
-        # later copy of that feature is equal, so only the backlog of tracks
-        # still without features can meet the new features.
-        old_t = _latest_part(spark, pending_dir, track_schema, part)
-        backlog = old_t.unionByName(new_t)
-        # Only features of tracks in the backlog (which includes the new
-        # tracks) can complete a track; filtering the landed features by
-        # those ids while scanning them keeps the rest out of every shuffle.
-        backlog_ids = backlog.select("track_id").where(F.col("track_id").isNotNull()).distinct()
-        all_f = all_f.join(backlog_ids, "track_id", "left_semi")
-        backlog.join(all_f.select("track_id"), "track_id", "left_anti").write.mode("overwrite").parquet(
-            f"{pending_dir}/part={part}")
-
-        def joined(tr: DataFrame, fe: DataFrame) -> DataFrame:
-            fe = any_row_per_key(fe.drop("batch_id", "chunk_no", "fetched_at")
-                                 .where(F.col("track_id").isNotNull()), ["track_id"])
-            return tr.drop("batch_id", "fetched_at").join(fe, "track_id").select(*TRACK_COLUMNS)
-
-        fresh = any_row_per_key(joined(new_t, all_f).unionByName(joined(old_t, new_f)), list(TRACK_KEY))
-        # Fresh rows come from an inner join on track_id, so it is never
-        # null. Only stored keys with one of this micro-batch's track ids can
-        # match: a semi join on those ids (broadcast by Spark when its size
-        # check allows) filters the store while scanning it, so the store's
-        # keys are not shuffled for every micro-batch.
-        stored = _read_parts(spark, stored_dir, TRACKS, part, include=False).select(*TRACK_KEY)
-        touched = stored.join(fresh.select("track_id").distinct(), "track_id", "left_semi")
-        fresh.join(touched, null_safe_key_condition(fresh, touched, TRACK_KEY), "left_anti").write.mode(
-            "overwrite").parquet(f"{stored_dir}/part={part}")
-
-    run_to_end(albums.unionByName(feats).writeStream.foreachBatch(handle), f"{root}/checkpoint")
-    return spark.read.schema(TRACKS).parquet(stored_dir).select(*TRACK_COLUMNS)
+    Writes ``<out_dir>/stored`` and ``<out_dir>/quarantine``. Run again on the
+    same folder, it takes up only what arrived since.
+    """
+    root = out_dir or work_dir(spark, "stream_ingest_tracks")
+    accept_repeated_keys(spark)
+    tracks, albums, features = (stream_table(spark, base_dir, name, max_files_per_trigger)
+                                for name in ("tracks", "album_payloads", "feature_payloads"))
+
+    for name, rows in (("quarantine", unreadable_responses(albums, features)),
+                       ("stored", complete_tracks(tracks, albums, features))):
+        run_to_end(rows.writeStream.format("parquet").option("path", f"{root}/{name}"), f"{root}/checkpoints/{name}")
+    return spark.read.schema(TRACKS).parquet(f"{root}/stored").select(*TRACK_COLUMNS)

@@ -52,6 +52,9 @@ def test_stream_ingest_equals_batch(spark, split_dir, tmp_path, files):
     assert got.groupBy(*TRACK_KEY).count().where("count > 1").count() == 0
     want = collection.ingest_tracks(spark, split_dir, str(tmp_path / "b"))
     assert same(got.select(*TRACK_KEY), want.select(*TRACK_KEY))
+    payloads = [spark.read.parquet(f"{split_dir}/{name}_payloads.parquet") for name in ("album", "feature")]
+    given = spark.read.parquet(f"{split_dir}/tracks.parquet").select(*got.columns).union(collection.new_tracks(*payloads))
+    assert got.exceptAll(given.distinct()).count() == 0
     again = ingest.stream_ingest_tracks(spark, split_dir, out, max_files_per_trigger=files)
     assert same(again, got)
     quarantined = spark.read.parquet(f"{out}/quarantine")
@@ -59,6 +62,25 @@ def test_stream_ingest_equals_batch(spark, split_dir, tmp_path, files):
     assert quarantined.where(F.col("batch_id").isNull()).count() == 0
 
 
+def test_stream_ingest_takes_up_only_what_arrived_since(spark, split_dir, tmp_path):
+    """Features land first, then some albums, then the rest; every later run writes new keys only."""
+    base, out = tmp_path / "t", str(tmp_path / "out")
+    spark.read.parquet(f"{split_dir}/tracks.parquet").write.parquet(str(base / "tracks.parquet"))
+    spark.read.parquet(f"{split_dir}/feature_payloads.parquet").write.parquet(str(base / "feature_payloads.parquet"))
+    albums = spark.read.parquet(f"{split_dir}/album_payloads.parquet")
+    early = F.col("batch_id") % 2 == 0
+    albums.where(early).write.parquet(str(base / "album_payloads.parquet"))
+    ingest.stream_ingest_tracks(spark, str(base), out)
+    files = set((tmp_path / "out" / "stored").glob("*.parquet"))
+    # Earlier batches are fetched again beside the new ones.
+    albums.write.mode("append").parquet(str(base / "album_payloads.parquet"))
+    got = ingest.stream_ingest_tracks(spark, str(base), out)
+    assert same(got.select(*TRACK_KEY), collection.ingest_tracks(spark, split_dir, str(tmp_path / "b")).select(*TRACK_KEY))
+    added = set((tmp_path / "out" / "stored").glob("*.parquet")) - files
+    fresh = spark.read.parquet(*map(str, added)).count()
+    assert 0 < fresh < got.count() / 2
+
+
 @pytest.mark.parametrize("name", ["stream_album_year_counts", "stream_best_followers"])
 def test_stream_counts_match_sql(spark, name, tmp_path):
     check_against_sql(getattr(counts, name)(spark, data_dir("sf0.01"), str(tmp_path / name)), name)
