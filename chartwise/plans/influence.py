@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise.functions.handles import handle_from_url
+from chartwise.operators.bootstrap import correlation_intervals
 from chartwise.operators.dedup import best_row_per_key
 from chartwise.operators.quantiles import exact_quantile_value
 from chartwise.operators.stats import correlation_matrix
@@ -58,6 +59,15 @@ def audio_influence(spark: SparkSession, base_dir: str) -> DataFrame:
     return correlation_matrix(joined, ("follower_count", *ARTIST_AUDIO_MEANS))
 
 
+def influence_intervals(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """How certain each correlation with followers is: 95 % intervals for account metrics and mean audio features."""
+    t = Tables(spark, base_dir)
+    linked = materialize(linked_accounts(t.artist_socials, t.twitter).select("artist_id", "id", *SOCIAL_COLUMNS))
+    sound = materialize(artist_audio_followers(t.artist_socials, t.tracks))
+    return correlation_intervals(linked, ACCOUNT_FIELDS, "follower_count", F.xxhash64(F.lit(seed), "artist_id", "id")).union(
+        correlation_intervals(sound, ARTIST_AUDIO_MEANS, "follower_count", F.xxhash64(F.lit(seed), "artist_id")))
+
+
 PLOT_COLUMNS = ("danceability", "energy", "loudness", "tempo")
 
 

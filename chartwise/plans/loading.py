@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from chartwise.plans.accounts import parse_count
 from chartwise.schemas import ACCOUNT_METRICS, ARTIST_SOCIALS, TABLES, TWITTER_TEXT
 from chartwise.session import checkpoint_root, work_dir
-from chartwise.sources.store import VersionedTable, content_digest, is_complete
+from chartwise.sources.store import content_digest, is_complete, list_names
 from chartwise.sources.tables import Tables
 from chartwise.sources.text import read_tsv, write_tsv
 
@@ -153,44 +153,69 @@ def load_and_reconcile(spark: SparkSession, base_dir: str, table_dir: str | None
     return result
 
 
+SNAPSHOT_STATE = T.StructType([
+    T.StructField("artist_id", T.StringType()), T.StructField("follower_count", T.LongType()),
+    T.StructField("snapshots", T.LongType()), T.StructField("twitter", T.StringType()),
+    T.StructField("instagram", T.StringType())])
+#: Parts that the keyed table is stored in, by a hash of the artist; a merge replaces those it has artists of.
+SLICES = 16
+
+
 def merge_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of artist snapshots into the keyed state.
 
-    The batch is reduced to one row per artist first; a full outer join on
-    artist_id then updates matching keys and inserts new ones. Maxima ignore
-    nulls and snapshot counts add, so the result does not depend on batch
-    order or splitting.
+    Maxima ignore nulls and snapshot counts add, so the result does not depend
+    on batch order or splitting. State and batch meet in one aggregation.
     """
-    b = batch.groupBy("artist_id").agg(
-        F.max("follower_count").alias("b_fc"), F.count("*").alias("b_n"),
-        F.max("twitter").alias("b_tw"), F.max("instagram").alias("b_ig"))
-    j = state.join(b, "artist_id", "full_outer")
-    return j.select(
-        "artist_id",
-        F.greatest("follower_count", "b_fc").alias("follower_count"),
-        (F.coalesce("snapshots", F.lit(0)) + F.coalesce("b_n", F.lit(0))).alias("snapshots"),
-        F.greatest("twitter", "b_tw").alias("twitter"),
-        F.greatest("instagram", "b_ig").alias("instagram"))
+    new = batch.select("artist_id", "follower_count", F.lit(1).cast("long").alias("snapshots"), "twitter", "instagram")
+    return state.select(new.columns).union(new).groupBy("artist_id").agg(
+        F.max("follower_count").alias("follower_count"), F.sum("snapshots").alias("snapshots"),
+        F.max("twitter").alias("twitter"), F.max("instagram").alias("instagram"))
 
 
-SNAPSHOT_STATE = T.StructType([
-    T.StructField("artist_id", T.StringType()), T.StructField("follower_count", T.LongType()),
-    T.StructField("snapshots", T.LongType()), T.StructField("twitter", T.StringType()),
-    T.StructField("instagram", T.StringType())])
+def _stored_slices(spark: SparkSession, table_dir: str) -> DataFrame:
+    schema = T.StructType([*SNAPSHOT_STATE.fields, T.StructField("merge", T.LongType()), T.StructField("slice", T.IntegerType())])
+    if not any(name.startswith("slice=") for name in list_names(spark, table_dir)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_dir)
 
 
-def merge_artist_snapshots(spark: SparkSession, base_dir: str, table_dir: str | None = None,
-                           batches: int = 1) -> DataFrame:
-    """Merge artist_socials into a keyed table in ``batches`` batches.
+def merge_into_slices(spark: SparkSession, batch: DataFrame, table_dir: str, number: int, slices: int = SLICES) -> None:
+    """Merge a batch into the keyed table in place, as merge number ``number``.
 
-    The keyed table is a ``VersionedTable``: each merge writes the next
-    complete version, so a stopped merge leaves the previous state intact.
-    Rows are assigned to batches by a hash of the whole row.
+    Spark replaces only the slices that the batch has artists of; the files of
+    all others stay as they are. Each slice keeps the number of its last
+    merge, so a merge that was stopped between slices can be repeated under
+    its number: it passes over the slices that have it already. ``slices`` must
+    stay the same for a table.
+    """
+    batch = batch.withColumn("slice", F.pmod(F.xxhash64("artist_id"), F.lit(slices)).cast("int"))
+    table = _stored_slices(spark, table_dir)
+    # At most one number for each slice.
+    done = {r.slice for r in table.groupBy("slice").agg(F.max("merge").alias("merge")).where(F.col("merge") >= number).collect()}
+    touched = [r.slice for r in batch.select("slice").distinct().collect() if r.slice not in done]
+    if not touched:
+        return
+    here = F.col("slice").isin(touched)
+    merged = merge_snapshots(table.where(here), batch.where(here)).withColumn("merge", F.lit(number).cast("long")).withColumn(
+        "slice", F.pmod(F.xxhash64("artist_id"), F.lit(slices)).cast("int"))
+    (merged.repartition("slice").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("slice").parquet(table_dir))
+
+
+def merge_artist_snapshots(spark: SparkSession, base_dir: str, table_dir: str | None = None, batches: int = 1,
+                           first: int | None = None) -> DataFrame:
+    """Merge artist_socials into a table keyed by artist, in ``batches`` batches.
+
+    Rows are assigned to batches by a hash of the whole row. Merges are
+    numbered from ``first`` on, by default after the table's last one; to
+    repeat a run that was stopped, give its first number again.
     """
     table_dir = table_dir or f"{work_dir(spark, 'merge_artist_snapshots')}/artists"
-    table = VersionedTable(spark, table_dir, SNAPSHOT_STATE)
+    if first is None:
+        first = (_stored_slices(spark, table_dir).agg(F.max("merge")).first()[0] or 0) + 1
     socials = Tables(spark, base_dir).artist_socials
     part = F.pmod(F.xxhash64(*[F.col(c) for c in ARTIST_SOCIALS.fieldNames()]), F.lit(batches))
-    for i in range(batches):
-        table.write_next(merge_snapshots(table.read(), socials.where(part == i)))
-    return table.read()
+    for number in range(batches):
+        merge_into_slices(spark, socials.where(part == number), table_dir, first + number)
+    return _stored_slices(spark, table_dir).select(SNAPSHOT_STATE.fieldNames())

@@ -64,3 +64,23 @@ def test_merge_is_independent_of_batching(spark, tmp_path):
     one = loading.merge_artist_snapshots(spark, data_dir("sf0.01"), str(tmp_path / "a"), batches=1)
     four = loading.merge_artist_snapshots(spark, data_dir("sf0.01"), str(tmp_path / "b"), batches=4)
     assert one.exceptAll(four).count() == 0 and four.exceptAll(one).count() == 0
+
+
+def test_a_merge_leaves_other_slices_alone_and_can_be_repeated(spark, tmp_path):
+    table = tmp_path / "artists"
+    socials = spark.read.parquet(f"{data_dir('sf0.01')}/artist_socials.parquet")
+    loading.merge_into_slices(spark, socials, str(table), 1)
+    files = {p: p.stat().st_mtime_ns for p in table.glob("slice=*/*.parquet")}
+    one = socials.limit(1)
+    loading.merge_into_slices(spark, one, str(table), 2)
+    now = {p: p.stat().st_mtime_ns for p in table.glob("slice=*/*.parquet")}
+    assert len(set(files) & set(now)) == len(files) - 1 and all(files[p] == now[p] for p in set(files) & set(now))
+
+    # Merge 2 stopped after one slice: repeated with all its rows, it adds the others and counts none twice.
+    loading.merge_into_slices(spark, socials, str(table), 2)
+    seen = {r.artist_id: r.snapshots for r in spark.read.parquet(str(table)).collect()}
+    once = {r.artist_id: r["count"] for r in socials.groupBy("artist_id").count().collect()}
+    (stopped,) = {r.slice for r in spark.read.parquet(str(table)).where(F.col("artist_id") == one.first().artist_id).collect()}
+    for r in spark.read.parquet(str(table)).collect():
+        more = r.artist_id == one.first().artist_id
+        assert seen[r.artist_id] == (once[r.artist_id] + more if r.slice == stopped else 2 * once[r.artist_id])
