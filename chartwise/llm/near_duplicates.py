@@ -11,9 +11,8 @@ bucket every text is compared with the bucket's hubs, the texts that meet the
 most others over all bands; in small buckets all texts are compared. What this
 leaves apart in large buckets is found by rare runs: two texts of a similarity
 of 0.8 share one of their rarest runs, so texts of different groups that share
-one are compared too, and no pair that shares a band is lost. This last step
-can take many comparisons where a large group has many texts around it that are
-only somewhat like it.
+one are compared too, unless what follows that run is too little to reach it.
+So no pair that shares a band is lost.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -32,6 +31,8 @@ from .words import PLAIN_WORDS, TextBlock, frame, mix, text_blocks, windows
 
 SHINGLE = 5
 SIMILARITY = 0.8
+#: What summing weights in another order may change.
+ROUNDING = 1e-5
 BANDS, ROWS = 16, 4
 #: Texts of a bucket that all others in it are compared with.
 HUBS = 3
@@ -172,6 +173,11 @@ def rare_run_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     common. So with the runs of all texts in one order, they share a run among
     the first ones of each, up to where less than SIMILARITY of the text is
     left. The rarest runs come first, as few texts share them.
+
+    Nothing before the first run that two texts share is common to them. So
+    what is left from there on, in the text with less of it, bounds their
+    similarity. Texts that have a widespread passage and little else in common
+    are told apart by this, without a comparison.
     """
     runs = sets.dropDuplicates(["doc_id", "runs"]).select(
         "doc_id", F.xxhash64("runs").alias("text_key"), F.explode(F.arrays_zip("runs", "weights")).alias("run")) \
@@ -179,17 +185,28 @@ def rare_run_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     ranked = runs.join(runs.groupBy("run").agg(F.count("*").alias("n")), "run")
     text = Window.partitionBy("text_id", "text_key")
     onward = text.orderBy(F.desc("n"), F.desc("run")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    left = F.greatest(*[F.sum(size).over(onward) / F.sum(size).over(text) for size in (F.lit(1.0), F.col("weight"))])
-    # The margin is for rounding.
-    first = ranked.withColumn("left", left).filter((F.col("left") >= SIMILARITY - 1e-5) & (F.col("n") > 1))
-    places = materialize(first.select("text_id", "run").join(groups.toDF("text_id", "group"), "text_id", "left")
+    # By number and by weight: what is left from a run on, and the whole.
+    sizes = {"runs": F.lit(1.0), "weight": F.col("weight").cast("double")}
+    measured = ranked.select("text_id", "run", "n", *[F.sum(size).over(window).alias(f"{name}_{part}") for name, size in sizes.items()
+                                                      for part, window in (("left", onward), ("all", text))])
+    can_reach = F.greatest(*[F.col(f"{name}_left") / F.col(f"{name}_all") for name in sizes]) >= SIMILARITY - ROUNDING
+    bounds = [f"{name}_{part}" for name in sizes for part in ("left", "all")]
+    places = materialize(measured.filter(can_reach & (F.col("n") > 1)).select("text_id", "run", *bounds)
+                         .join(groups.toDF("text_id", "group"), "text_id", "left")
                          .withColumn("group", F.coalesce("group", "text_id")))
     # Texts of a run's main group meet only those of its other groups.
     main = places.groupBy("run", "group").agg(F.count("*").alias("n")).groupBy("run").agg(
         F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).filter("groups > 1")
-    others = places.join(main, "run").filter("group != main").select("run", "text_id", "group")
-    met = others.join(places.toDF("other", "run", "other_group"), "run").filter("group != other_group")
-    return met.select(F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b")).distinct()
+    others = places.join(main, "run").filter("group != main").drop("main", "groups")
+    partners = places.select("run", *[F.col(c).alias(f"other_{c}") for c in ("text_id", "group", *bounds)])
+
+    def reaches(name: str) -> Column:
+        common = F.least(f"{name}_left", f"other_{name}_left")
+        return common >= (SIMILARITY - ROUNDING) * (F.col(f"{name}_all") + F.col(f"other_{name}_all") - common)
+
+    met = others.join(partners, (others["run"] == partners["run"]) & (F.col("group") != F.col("other_group"))
+                      & (reaches("runs") | reaches("weight")))
+    return met.select(F.greatest("text_id", "other_text_id").alias("a"), F.least("text_id", "other_text_id").alias("b")).distinct()
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
