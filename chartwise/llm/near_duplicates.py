@@ -150,20 +150,31 @@ def shared_buckets(texts: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(places: DataFrame) -> DataFrame:
-    """Pairs of texts to compare first: all in small buckets, those with a hub in large ones."""
+    """Pairs of texts to compare: all in small buckets, those with a hub in large ones.
+
+    ``first`` marks the pairs with a bucket's main hub, which join most texts that belong together.
+    """
     met = places.groupBy("text_id").agg(F.sum("n").alias("met"))
     ranked = places.join(met, "text_id").withColumn("place", F.struct("met", "text_id"))
     with_hub = None
-    for _ in range(HUBS):
+    for number in range(HUBS):
         hubs = ranked.groupBy("band", "key").agg(F.max("place").alias("hub"))
         ranked = ranked.join(hubs, ["band", "key"])
-        pairs = ranked.select("text_id", F.col("hub.text_id").alias("other"))
+        pairs = ranked.select("text_id", F.col("hub.text_id").alias("other"), F.lit(number == 0).alias("first"))
         with_hub = pairs if with_hub is None else with_hub.union(pairs)
         ranked = materialize(ranked.filter("place < hub").drop("hub"))
     small = places.filter(F.col("n") <= SMALL_BUCKET).select("band", "key", "text_id")
-    in_small = small.join(small.withColumnRenamed("text_id", "other"), ["band", "key"]).select("text_id", "other")
+    in_small = small.join(small.withColumnRenamed("text_id", "other"), ["band", "key"]).select("text_id", "other", F.lit(False).alias("first"))
     return with_hub.union(in_small.filter("text_id < other")).filter("text_id != other").select(
-        F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b")).distinct()
+        F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b"), "first").groupBy("a", "b").agg(
+        F.max("first").alias("first"))
+
+
+def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts are not in one group yet; a link inside a group would change nothing."""
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.toDF(side, f"of_{side}"), side, "left")
+    return pairs.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
 def rare_run_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -274,7 +285,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     places = shared_buckets(bands)
     pairs = materialize(candidate_pairs(places))
     sets = weighted_sets(docs, pairs, rarity)
-    groups = connected_components(similar_pairs(sets, pairs))
+    groups = connected_components(similar_pairs(sets, pairs.filter("first").select("a", "b")))
+    others = materialize(between_groups(pairs.filter("not first").select("a", "b"), groups))
+    groups = connected_components(groups.toDF("a", "b").union(similar_pairs(sets, others)))
     crowded = places.filter(F.col("n") > SMALL_BUCKET).select(F.col("text_id").alias("doc_id")).distinct()
     apart = materialize(rare_run_pairs(sets.join(crowded, "doc_id", "left_semi"), groups))
     groups = connected_components(groups.toDF("a", "b").union(similar_pairs(sets, apart))).toDF("text_id", "component")
