@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -40,6 +40,10 @@ HUBS = 3
 SMALL_BUCKET = 12
 #: Hashed ids that a broadcast table of texts to compare can hold.
 ID_SLOTS = 1 << 20
+#: Slots that runs are counted in to put the rare ones first.
+RUN_SLOTS = 1 << 18
+#: What is left of a text from a run on, and the whole, by number of runs and by weight.
+BOUNDS = ("runs_left", "runs_all", "weight_left", "weight_all")
 #: Words in fewer than one text of this many all count as equally rare.
 RARE = 1000
 
@@ -177,6 +181,41 @@ def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
+def run_counts(sets: DataFrame) -> np.ndarray:
+    """About how many texts hold each run; runs whose hashes share one of RUN_SLOTS slots are counted together."""
+    slots = sets.select(F.explode("runs").alias("run")).groupBy(F.pmod("run", F.lit(RUN_SLOTS)).alias("slot")).agg(
+        F.count("*").alias("n")).toPandas()
+    counts = np.zeros(RUN_SLOTS, np.int64)
+    counts[slots["slot"].to_numpy()] = slots["n"]
+    return counts
+
+
+def first_runs(sets: DataFrame) -> DataFrame:
+    """The runs of each text up to where less than SIMILARITY of it is left, the rarest first.
+
+    Beside each run stands what is left from there on and the whole text, by
+    number of runs and by weight.
+    """
+    counts = run_counts(sets)
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for text_id, runs, weights in zip(batch["doc_id"].to_pylist(), batch["runs"], batch["weights"]):
+                runs, weights = runs.values.to_numpy(), weights.values.to_numpy().astype(float)
+                n = counts[runs % RUN_SLOTS]
+                order = np.lexsort((runs, n))
+                left = np.arange(len(runs), 0, -1.0), np.cumsum(weights[order][::-1])[::-1]
+                reach = np.maximum(left[0] / len(runs), left[1] / weights.sum()) >= SIMILARITY - ROUNDING
+                kept = np.flatnonzero(reach & (n[order] > 1))
+                parts.append((np.full(len(kept), text_id), runs[order[kept]], left[0][kept], np.full(len(kept), float(len(runs))),
+                              left[1][kept], np.full(len(kept), weights.sum())))
+            if parts:
+                yield frame(**dict(zip(("text_id", "run", *BOUNDS), map(np.concatenate, zip(*parts)))))
+
+    return sets.filter(F.size("runs") > 0).mapInArrow(begin, "text_id long, run long, " + ", ".join(f"{c} double" for c in BOUNDS))
+
+
 def rare_run_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of texts in different groups that can reach SIMILARITY, from their weighted runs.
 
@@ -190,26 +229,13 @@ def rare_run_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     similarity. Texts that have a widespread passage and little else in common
     are told apart by this, without a comparison.
     """
-    runs = sets.dropDuplicates(["doc_id", "runs"]).select(
-        "doc_id", F.xxhash64("runs").alias("text_key"), F.explode(F.arrays_zip("runs", "weights")).alias("run")) \
-        .select("doc_id", "text_key", "run.runs", "run.weights").toDF("text_id", "text_key", "run", "weight")
-    ranked = runs.join(runs.groupBy("run").agg(F.count("*").alias("n")), "run")
-    text = Window.partitionBy("text_id", "text_key")
-    onward = text.orderBy(F.desc("n"), F.desc("run")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # By number and by weight: what is left from a run on, and the whole.
-    sizes = {"runs": F.lit(1.0), "weight": F.col("weight").cast("double")}
-    measured = ranked.select("text_id", "run", "n", *[F.sum(size).over(window).alias(f"{name}_{part}") for name, size in sizes.items()
-                                                      for part, window in (("left", onward), ("all", text))])
-    can_reach = F.greatest(*[F.col(f"{name}_left") / F.col(f"{name}_all") for name in sizes]) >= SIMILARITY - ROUNDING
-    bounds = [f"{name}_{part}" for name in sizes for part in ("left", "all")]
-    places = materialize(measured.filter(can_reach & (F.col("n") > 1)).select("text_id", "run", *bounds)
-                         .join(groups.toDF("text_id", "group"), "text_id", "left")
+    places = materialize(first_runs(sets).join(groups.toDF("text_id", "group"), "text_id", "left")
                          .withColumn("group", F.coalesce("group", "text_id")))
     # Texts of a run's main group meet only those of its other groups.
     main = places.groupBy("run", "group").agg(F.count("*").alias("n")).groupBy("run").agg(
         F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).filter("groups > 1")
     others = places.join(main, "run").filter("group != main").drop("main", "groups")
-    partners = places.select("run", *[F.col(c).alias(f"other_{c}") for c in ("text_id", "group", *bounds)])
+    partners = places.select("run", *[F.col(c).alias(f"other_{c}") for c in ("text_id", "group", *BOUNDS)])
 
     def reaches(name: str) -> Column:
         common = F.least(f"{name}_left", f"other_{name}_left")
