@@ -1,8 +1,8 @@
 """Credentials in texts, found through a trigram inverted index.
 
 From each rule's pattern follow the character triples that any match must
-hold, as an AND of ORs. Posting lists tell which documents hold each triple;
-only documents that satisfy a rule's condition are searched with its pattern.
+hold, as an AND of ORs. Posting lists tell which texts hold each triple (by the
+text's hash, so rows without an id count too); only texts that satisfy a rule's condition are searched with its pattern.
 A rule without mandatory triples is searched for in every text.
 """
 
@@ -86,15 +86,15 @@ def mandatory_triples(pattern: str) -> list[Clause]:
 
 
 def trigram_postings(docs: DataFrame, triples: list[str]) -> DataFrame:
-    """The inverted index: a row (triple, doc_id) for each document that holds one of ``triples``."""
+    """The inverted index: a row (triple, text_key) for each text that holds one of ``triples``."""
     text = F.lower("text")
     held = F.array_compact(F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in triples]))
-    return docs.select("doc_id", F.explode(held).alias("triple")).select("triple", "doc_id")
+    return docs.select(F.explode(held).alias("triple"), F.xxhash64("text").alias("text_key"))
 
 
-def candidate_documents(postings: DataFrame, rules: dict[str, list[Clause]]) -> DataFrame:
-    """Intersect the postings: documents that meet some rule's condition, with those rules (``kinds``)."""
-    held = postings.groupBy("doc_id").agg(F.collect_set("triple").alias("held"))
+def candidate_texts(postings: DataFrame, rules: dict[str, list[Clause]]) -> DataFrame:
+    """Intersect the postings: texts that meet some rule's condition, with those rules (``kinds``)."""
+    held = postings.groupBy("text_key").agg(F.collect_set("triple").alias("held"))
 
     def meets(clauses: list[Clause]) -> Column:
         condition = F.lit(True)
@@ -109,7 +109,7 @@ def candidate_documents(postings: DataFrame, rules: dict[str, list[Clause]]) ->
         return condition
 
     kinds = F.array_compact(F.array(*[F.when(meets(clauses), F.lit(kind)) for kind, clauses in rules.items()]))
-    return held.select("doc_id", kinds.alias("kinds")).filter(F.size("kinds") > 0)
+    return held.select("text_key", kinds.alias("kinds")).filter(F.size("kinds") > 0)
 
 
 def _matches(text: Column, place: int) -> Column:
@@ -125,11 +125,11 @@ def _matches(text: Column, place: int) -> Column:
 def _rows_with_spans(docs: DataFrame, keep: list[str]) -> DataFrame:
     """``kept`` (a row's columns ``keep``) and the ``spans`` of its secrets."""
     kept = F.struct(*[docs[c] for c in keep]).alias("kept")
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), kept)
+    docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), kept)
     conditions = {kind: mandatory_triples(pattern) for kind, pattern, _ in RULES}
     indexed = {kind: clauses for kind, clauses in conditions.items() if clauses}
     triples = sorted({t for clauses in indexed.values() for clause in clauses for needed in clause for t in needed})
-    candidates = candidate_documents(trigram_postings(docs, triples), indexed)
+    candidates = candidate_texts(trigram_postings(docs, triples), indexed)
     key = F.xxhash64("text").alias("text_key")
     none = no_spans()
 
@@ -138,19 +138,19 @@ def _rows_with_spans(docs: DataFrame, keep: list[str]) -> DataFrame:
             F.transform(none, lambda s: F.struct(s["start"], F.lit(place).alias("order"), F.lit("").alias("kind"), s["end"])))
 
     open_rules = [k for k, rule in enumerate(RULES) if rule[0] not in indexed]
-    scanned = docs.select("kept", "doc_id", key, F.concat(*[
+    scanned = docs.select("kept", key, F.concat(*[
         either(F.col("text").rlike(RULES[k][1]), k) for k in open_rules]).alias("open"))
-    verified = docs.join(candidates, "doc_id").select("doc_id", key, F.concat(*[
+    verified = docs.select("text", key).join(candidates, "text_key").select("text_key", F.concat(*[
         either(F.array_contains("kinds", rule[0]), k) for k, rule in enumerate(RULES) if k not in open_rules]
-    ).alias("indexed")).dropDuplicates(["doc_id", "text_key"])
-    return scanned.join(verified, ["doc_id", "text_key"], "left").select("kept", F.array_sort(
+    ).alias("indexed")).dropDuplicates(["text_key"])
+    return scanned.join(verified, "text_key", "left").select("kept", F.array_sort(
         F.when(F.col("indexed").isNull(), F.col("open")).otherwise(F.concat("open", "indexed"))).alias("spans"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Every secret of every text: doc_id and ``spans``, sorted by start and then by rule.
 
-    A null or empty text has none. Repeated rows are reported each.
+    A null or empty text has none. Repeated rows, and rows without a doc_id, are reported each.
     """
     return _rows_with_spans(docs, ["doc_id"]).select("kept.doc_id", "spans")
 
