@@ -115,12 +115,29 @@ def band_keys(runs: np.ndarray, weights: np.ndarray, doc: np.ndarray) -> np.ndar
     begins = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1])))
     log_weight = np.log(weights).astype(np.float32)
     keys = np.zeros((len(begins), BANDS), np.uint64)
+    # Every sample fills the same arrays, which saves most of the time that new ones take.
+    dice, place = np.empty_like(runs), np.empty_like(runs)
+    r, beta, log_a, level = (np.empty(len(runs), np.float32) for _ in range(4))
+
+    def draw(table: np.ndarray, bit: int, out: np.ndarray) -> None:
+        np.right_shift(dice, np.uint64(bit), out=place)
+        np.bitwise_and(place, np.uint64(0xFFFF), out=place)
+        table.take(place.view(np.int64), out=out, mode="clip")
+
     for k, seed in enumerate(_SEEDS):
-        dice = runs * seed
-        dice ^= dice >> np.uint64(31)
-        r = _R[dice >> np.uint64(48)]
-        beta = _BETA[(dice >> np.uint64(32)) & np.uint64(0xFFFF)]
-        log_a = _LOG_C[(dice >> np.uint64(16)) & np.uint64(0xFFFF)] - r * (np.floor(log_weight / r + beta) - beta + 1)
+        np.multiply(runs, seed, out=dice)
+        np.right_shift(dice, np.uint64(31), out=place)
+        np.bitwise_xor(dice, place, out=dice)
+        draw(_R, 48, r)
+        draw(_BETA, 32, beta)
+        draw(_LOG_C, 16, log_a)
+        np.divide(log_weight, r, out=level)
+        level += beta
+        np.floor(level, out=level)
+        level -= beta
+        level += 1
+        level *= r
+        log_a -= level
         # The least value names the sampled run and its level.
         sample = np.minimum.reduceat(log_a, begins).view(np.uint32).astype(np.uint64)
         keys[:, k // ROWS] = mix(keys[:, k // ROWS] * _BAND_STEP + sample + np.uint64(1))
