@@ -12,6 +12,9 @@ fetch is a Spark job:
 * ``tracks_missing_features``: tracks lost because no features came back;
 * ``collection_batch_report``: fetches, retries and failures per batch;
 * ``ingest_tracks`` and ``dedupe_tracks_table``: the stored table after a run.
+
+Spark takes the rows parsed from responses for far smaller than they are and
+would send them whole to every task, so joins with them ask for a merge join.
 """
 
 from __future__ import annotations
@@ -87,7 +90,7 @@ def missing_features(album_payloads: DataFrame, feature_payloads: DataFrame) ->
     """Fetched (track_id, album_id) pairs whose track has no feature element."""
     tracks = album_tracks(album_payloads)
     ids = track_features(feature_payloads).select("track_id").where(F.col("track_id").isNotNull()).distinct()
-    return (tracks.join(ids, "track_id", "left_anti")
+    return (tracks.join(ids.hint("merge"), "track_id", "left_anti")
             .groupBy("track_id", "album_id")
             .agg(F.min("batch_id").alias("first_batch_id"), F.count("*").alias("fetches")))
 
@@ -129,7 +132,7 @@ def new_tracks(album_payloads: DataFrame, feature_payloads: DataFrame) -> DataFr
     """
     feats = track_features(feature_payloads).drop("batch_id", "chunk_no", "fetched_at")
     feats = any_row_per_key(feats.where(F.col("track_id").isNotNull()), ["track_id"])
-    joined = album_tracks(album_payloads).drop("batch_id", "fetched_at").join(feats, "track_id")
+    joined = album_tracks(album_payloads).drop("batch_id", "fetched_at").join(feats.hint("merge"), "track_id")
     return any_row_per_key(joined.select(*TRACK_COLUMNS), list(TRACK_KEY))
 
 

@@ -59,6 +59,14 @@ def test_ingest_laws(spark, tmp_path, scale):
     assert again.exceptAll(out).count() == 0 and out.exceptAll(again).count() == 0
 
 
+def test_parsed_rows_are_not_broadcast(spark):
+    # The files of the responses are small enough for a broadcast, the rows in them may not be.
+    responses = [spark.read.parquet(f"{data_dir()}/{name}_payloads.parquet") for name in ("album", "feature")]
+    for df in (collection.new_tracks(*responses), collection.missing_features(*responses)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_flatten_edge_cases(spark):
     # Made-up responses: a null album, one without tracks, one with two
     # artists, one with no artists, and a truncated body.
