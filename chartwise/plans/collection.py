@@ -183,7 +183,7 @@ def collection_backlog(spark: SparkSession, base_dir: str, store_dir: str | None
     t = Tables(spark, base_dir)
     stored = (ingest_tracks(spark, base_dir, store_dir).select("album_id", "track_id").distinct()
               .groupBy("album_id").agg(F.count("track_id").alias("stored_tracks")))
-    fetched = album_ids(t.album_payloads).withColumn("fetched", F.lit(True))
+    fetched = album_ids(t.album_payloads).withColumn("fetched", F.lit(True)).hint("merge")
     held = F.coalesce("stored_tracks", F.lit(0))
     return (qualifying_albums(t.albums).join(stored, "album_id", "left").join(fetched, "album_id", "left")
             .where(held < F.col("track_count"))

@@ -67,6 +67,11 @@ def test_parsed_rows_are_not_broadcast(spark):
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_fetched_albums_are_not_broadcast(spark, tmp_path):
+    backlog = collection.collection_backlog(spark, data_dir(), str(tmp_path / "store"))
+    assert "SortMergeJoin" in backlog._jdf.queryExecution().executedPlan().toString()
+
+
 def test_flatten_edge_cases(spark):
     # Made-up responses: a null album, one without tracks, one with two
     # artists, one with no artists, and a truncated body.
