@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from chartwise.operators.similar import similar_names
+from chartwise.operators.similar import names_to_compare, similar_names
 from chartwise.plans.suggestions import known_link_accuracy, suggest_accounts
 from tests.conftest import data_dir
 from tests.test_linking import _handle
@@ -51,6 +51,13 @@ def test_no_similar_pair_is_lost(spark):
     assert found == sorted(expected) and len(found) > 100
 
 
+def test_names_with_a_common_half_are_not_compared(spark):
+    halves = [a + b + c for a in "bdfg" for b in "aeio" for c in "klmn"]  # made-up names
+    left, right = (spark.createDataFrame([(f"silent{half}{end}",) for half in halves], "name string") for end in ("ora", "uxi"))
+    assert names_to_compare(left, right).count() == 0
+    assert names_to_compare(left, left).distinct().count() < len(halves) ** 2 / 4
+
+
 def expected_suggestions(base: str) -> list[tuple]:
     socials, tracks, twitter = (pd.read_parquet(f"{base}/{t}.parquet") for t in ("artist_socials", "tracks", "twitter"))
     socials["handle"] = socials.twitter.map(_handle)
