@@ -36,8 +36,6 @@ PROPOSALS = [
     ("address", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+(?:@|\x20?[\[(]at[\])]\x20?)[A-Za-z0-9]"
      r"(?:[A-Za-z0-9.-]|\x20?[\[(]dot[\])]\x20?){2,}+", r"@|[\[(]at[\])]"),
 ]
-#: Exact spans that the trees learn from and are calibrated on, half each.
-TRAINING_SPANS = 4_000
 TREES, DEPTH = 12, 5
 PRECISION = 0.99
 #: By exact kind: proposal kind, whether the result is personal data, words put before it
@@ -155,19 +153,21 @@ def examples(spans: DataFrame) -> DataFrame:
 def train_trees(spans: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] | None:
     """Boosted trees and each proposal kind's threshold, or None where no exact span occurs.
 
-    Learns from a hash sample of TRAINING_SPANS exact spans at most. A
-    threshold is the lowest score from which on PRECISION of the examples made
-    from the held-out half are right.
+    Half of all distinct exact spans, by hash, teach the trees. A threshold is
+    the lowest score from which on PRECISION of the examples made from the
+    other half are right. Examples of equal features are counted and stand in
+    one weighted row, so the trees read far fewer rows than there are spans.
     """
     dice = F.xxhash64("kind", "match", "before")
-    sample = spans.select("kind", "match", "before", dice.alias("dice")).distinct().orderBy("dice").limit(TRAINING_SPANS)
-    made = materialize(examples(sample))
-    learn, hold = made.filter("dice % 2 = 0"), made.filter("dice % 2 != 0")
+    distinct = spans.select("kind", "match", "before", dice.alias("dice")).distinct()
+    made = materialize(examples(distinct).groupBy("kind", "label", "features", (F.col("dice") % 2 == 0).alias("learn"))
+                       .agg(F.count("*").cast("double").alias("n")))
+    learn, hold = made.filter("learn"), made.filter("not learn")
     if learn.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=23).fit(learn)
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=23, weightCol="n").fit(learn)
     bins = model.transform(hold).groupBy("kind", F.floor(score() * 100).alias("bin")).agg(
-        F.count("*").alias("n"), F.sum("label").alias("right")).orderBy("kind", F.desc("bin")).collect()
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("right")).orderBy("kind", F.desc("bin")).collect()
     thresholds, sums = {}, {}
     for kind, place, n, right in bins:
         total, good = sums.get(kind, (0, 0))
