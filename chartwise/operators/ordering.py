@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,11 +42,11 @@ def row_range(df: DataFrame, order: Sequence[Column], first: int, last: int | No
     # partition id in the upper bits and the record number in the lower 33.
     local = F.col("_idx") - F.shiftleft(F.col("_pid").cast("long"), 33)
     staged = with_pid.withColumn("_local", local).drop("_idx").checkpoint(eager=True)
-    sizes = staged.groupBy("_pid").agg(F.count("*").alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset", F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-    numbered = (staged.join(F.broadcast(offsets.select("_pid", F.coalesce("_offset", F.lit(0)).alias("_offset"))),
-                            "_pid")
+    # One number for each partition, few enough to be added up here.
+    sizes = sorted(staged.groupBy("_pid").count().collect())
+    starts = accumulate((n for _, n in sizes), initial=0)
+    offsets = df.sparkSession.createDataFrame([(pid, start) for (pid, _), start in zip(sizes, starts)], "_pid int, _offset long")
+    numbered = (staged.join(F.broadcast(offsets), "_pid")
                 .withColumn(position, (F.col("_offset") + F.col("_local")).cast("long")))
     cond = F.col(position) >= first
     if last is not None:
