@@ -77,7 +77,21 @@ class WordBpe:
         #: Every end of a token: a longer end of a word is only tried while the shorter is one.
         self.tails = {t[k:] for t in [*self.inner, *self.final] for k in range(len(t))}
         self.apart: dict[tuple[int, int], bool] = {}
-        self.seen: dict[int, tuple[int, ...]] = {}
+        self._forget_words()
+
+    def _forget_words(self) -> None:
+        """Empty the memory of words: sorted hashes, and where each word's token ids lie in one array."""
+        self.known, self.ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self.begins, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _remember(self, keys: np.ndarray, ids: list[tuple[int, ...]]) -> None:
+        """Keep the token ids of new words, given by their sorted hashes."""
+        at = np.searchsorted(self.known, keys)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.known = np.insert(self.known, at, keys)
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate((self.ids, np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))))
 
     def _stay_apart(self, a: int, b: int, before: int) -> bool:
         """Whether no merge of a rank below ``before`` joins the end of token a to the start of token b."""
@@ -164,11 +178,10 @@ class WordBpe:
     def encode_block(self, block: TextBlock) -> list[np.ndarray]:
         """Token ids of each text of a block."""
         keys, first, index = np.unique(block.hashes(), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        if len(self.seen) > REMEMBERED:
-            self.seen.clear()
-        new = [k for k, key in enumerate(keys) if key not in self.seen]
-        if new:
+        if len(self.known) > REMEMBERED:
+            self._forget_words()
+        new = np.flatnonzero(~np.isin(keys, self.known, assume_unique=True))
+        if len(new):
             at = first[new]
             chunks = [block.buffer[a:b].decode("utf-8", "replace")
                       for a, b in zip(block.starts[at].tolist(), block.stops[at].tolist())]
@@ -176,14 +189,12 @@ class WordBpe:
             for k, chunk in enumerate(chunks):
                 if "<|" in chunk and self.split_special.search(chunk):
                     ids[k] = self.encode_special(chunk)
-            self.seen.update(zip([keys[k] for k in new], ids))
-        of_word = [self.seen[key] for key in keys]
-        sizes = np.fromiter(map(len, of_word), np.int64, len(keys))
-        flat = np.fromiter((i for ids in of_word for i in ids), np.uint32, int(sizes.sum()))
-        begins = np.cumsum(sizes) - sizes
+            self._remember(keys[new], ids)
+        of_word = np.searchsorted(self.known, keys)
+        begins, sizes = self.begins[of_word], self.sizes[of_word]
         counts = sizes[index]
         inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        tokens = flat[np.repeat(begins[index], counts) + inside]
+        tokens = self.ids[np.repeat(begins[index], counts) + inside]
         return np.split(tokens, np.cumsum(block.per_doc(block.doc, counts if len(counts) else None)).astype(np.int64)[:-1])
 
     def decode(self, ids: np.ndarray) -> str:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -36,6 +37,22 @@ def test_encoding_and_decoding_equal_the_library(random_texts):
     assert [own.decode(x) for x in found] == library.decode_batch(expected, skip_special_tokens=False)
 
 
+def test_known_words_take_little_memory():
+    draw = random.Random(5)
+    words = {"".join(draw.choices("abcdefgh", k=8)) for _ in range(30_000)}
+    block, own = TextBlock([" ".join(words).encode()]), WordBpe(read_vocabulary("word_bpe_49k.json"))
+    first = own.encode_block(TextBlock([b"a b"]))
+    own.apart.clear()
+    tracemalloc.start()
+    once = own.encode_block(block)[0].tolist()
+    own.apart.clear()
+    before = tracemalloc.take_snapshot().filter_traces([tracemalloc.Filter(True, "*/word_bpe.py")])
+    tracemalloc.stop()
+    assert sum(x.size for x in before.statistics("filename")) < 100 * len(words)
+    assert own.encode_block(block)[0].tolist() == once
+    assert [x.tolist() for x in own.encode_block(TextBlock([b"a b"]))] == [x.tolist() for x in first]
+
+
 def test_every_row_is_counted(odd_documents, odd_texts, no_documents):
     vocabulary = read_vocabulary("byte_bpe_50k.json")
     library = Tokenizer.from_str(vocabulary)

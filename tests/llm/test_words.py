@@ -1,9 +1,11 @@
 """Words, their hashes and runs, against Python's own splitting."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
-from chartwise.llm.words import BLOCK_BYTES, text_blocks, windows
+from chartwise.llm.words import BLOCK_BYTES, TextBlock, text_blocks, windows
 
 
 def test_words_are_runs_of_non_space_bytes(odd_texts):
@@ -33,3 +35,12 @@ def test_windows_stay_inside_a_text():
     runs, at = windows(block.hashes(), block.doc, 3)
     assert at.tolist() == [0, 1, 4, 7] and runs[0] == runs[2] and runs[1] == runs[3]
     assert len(np.unique(runs)) == 2
+
+
+def test_a_long_text_leaves_no_memory_behind():
+    TextBlock([b"usual text"]).hashes()
+    tracemalloc.start()
+    assert len(np.unique(TextBlock([b"long text " * BLOCK_BYTES]).hashes())) == 2
+    left = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert left < BLOCK_BYTES * 20
