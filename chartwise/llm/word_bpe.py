@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .token_counts import byte_characters, read_vocabulary
-from .words import TextBlock, frame, text_blocks
+from .words import TextBlock, frame, handed_on, text_blocks
 
 WORD_END = "</w>"
 #: Distinct words, and token pairs, that a worker keeps; beyond them the memory is emptied.
@@ -37,46 +36,35 @@ class WordBpe:
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
-        merges = [m.split(" ") if isinstance(m, str) else m for m in merges]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: t for t, i in [*vocabulary.items(), *self.special.items()]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.inner: dict[bytes, int] = {}
         self.final: dict[bytes, int] = {}
-        self.merge_rank: dict[tuple[int, int], int] = {}
-        parts: dict[int, tuple[int, int, int]] = {}
+        self.merge_rank: dict[int, int] = {}
+        #: The two tokens that a merge joins to a token, and the rank of that merge.
+        self.parts: dict[int, tuple[int, int, int]] = {}
         spelled: dict[int, tuple[bytes, bool]] = {}
         for character, byte in byte_characters().items():
             spelled[vocabulary[character]] = bytes([byte]), False
             spelled[vocabulary[character + WORD_END]] = bytes([byte]), True
-        for rank, (left, right) in enumerate(merges):
+        for rank, merge in enumerate(merges):
+            left, right = merge.split(" ") if isinstance(merge, str) else merge
             a, b, whole = vocabulary[left], vocabulary[right], vocabulary[left + right]
-            self.merge_rank[a, b] = rank
-            parts[whole] = a, b, rank
+            self.merge_rank[a << 32 | b] = rank
+            self.parts[whole] = a, b, rank
             spelled[whole] = spelled[a][0] + spelled[b][0], spelled[b][1]
-        never = len(merges)
-        #: What a token's right (left) edge is made of, each with the rank of the merge that absorbs it.
-        self.right_edge, self.left_edge = {}, {}
-        for token in spelled:
-            for edge, side in ((self.right_edge, 1), (self.left_edge, 0)):
-                at, until, found = token, never, []
-                while True:
-                    found.append((at, until))
-                    if at not in parts:
-                        break
-                    at, until = parts[at][side], parts[at][2]
-                edge[token] = found
         reached = set()
         for token, (spelling, ends) in spelled.items():
-            if token in parts:
-                a, b, rank = parts[token]
+            if token in self.parts:
+                a, b, rank = self.parts[token]
                 if a not in reached or b not in reached or not self._stay_apart(a, b, rank):
                     continue
             reached.add(token)
             (self.final if ends else self.inner)[spelling] = token
         #: Every end of a token: a longer end of a word is only tried while the shorter is one.
         self.tails = {t[k:] for t in [*self.inner, *self.final] for k in range(len(t))}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self._forget_words()
 
     def _forget_words(self) -> None:
@@ -95,12 +83,21 @@ class WordBpe:
 
     def _stay_apart(self, a: int, b: int, before: int) -> bool:
         """Whether no merge of a rank below ``before`` joins the end of token a to the start of token b."""
-        for x, x_until in self.right_edge[a]:
-            for y, y_until in self.left_edge[b]:
-                rank = self.merge_rank.get((x, y))
-                if rank is not None and rank < min(x_until, before) and rank <= min(y_until, before):
+        ranks, parts = self.merge_rank, self.parts
+        # Down the right edge of a and the left edge of b, each token with the rank of the merge that absorbs it.
+        x, x_until = a, before
+        while True:
+            y, y_until = b, before
+            while True:
+                rank = ranks.get(x << 32 | y)
+                if rank is not None and rank < x_until and rank <= y_until and rank < before:
                     return False
-        return True
+                if y not in parts:
+                    break
+                y, _, y_until = parts[y]
+            if x not in parts:
+                return True
+            _, x, x_until = parts[x]
 
     def _last_token(self, text: bytes, tokens: dict[bytes, int], last: list[int]) -> tuple[int, int]:
         """The token that ends the encoding of ``text``, and where it starts.
@@ -119,10 +116,10 @@ class WordBpe:
             token = tokens[text[start:]]
             if not start:
                 return token, start
-            pair = last[start], token
+            pair = last[start] << 32 | token
             apart = fits.get(pair)
             if apart is None:
-                apart = fits[pair] = self._stay_apart(*pair, len(self.merge_rank))
+                apart = fits[pair] = self._stay_apart(last[start], token, len(self.merge_rank))
             if apart:
                 return token, start
         raise ValueError("no encoding: the vocabulary lacks a byte")
@@ -202,11 +199,6 @@ class WordBpe:
         return " ".join(map(self.names.__getitem__, ids.tolist()))
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(tokenizer_json: str) -> WordBpe:
-    return WordBpe(tokenizer_json)
-
-
 def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Token ids of every text and the text they decode to: doc_id, token_ids, decoded.
 
@@ -216,13 +208,13 @@ def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_json)
-        for batch in batches:
-            for block in text_blocks(batch["text"]):
-                ids = tokenizer.encode_block(block)
-                yield frame(doc_id=batch["doc_id"][block.first_row:block.first_row + len(block)],
-                            token_ids=[x.astype("<u4").tobytes() for x in ids],
-                            decoded=[tokenizer.decode(x) for x in ids])
+        with handed_on(tokenizer_json, lambda: WordBpe(tokenizer_json)) as tokenizer:
+            for batch in batches:
+                for block in text_blocks(batch["text"]):
+                    ids = tokenizer.encode_block(block)
+                    yield frame(doc_id=batch["doc_id"][block.first_row:block.first_row + len(block)],
+                                token_ids=[x.astype("<u4").tobytes() for x in ids],
+                                decoded=[tokenizer.decode(x) for x in ids])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, token_ids binary, decoded string")
 

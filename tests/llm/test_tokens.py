@@ -53,6 +53,15 @@ def test_known_words_take_little_memory():
     assert [x.tolist() for x in own.encode_block(TextBlock([b"a b"]))] == [x.tolist() for x in first]
 
 
+def test_an_encoder_takes_little_memory():
+    vocabulary = read_vocabulary("word_bpe_49k.json")
+    tracemalloc.start()
+    own = WordBpe(vocabulary)
+    size = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert size < 800 * len(own.names)
+
+
 def test_every_row_is_counted(odd_documents, odd_texts, no_documents):
     vocabulary = read_vocabulary("byte_bpe_50k.json")
     library = Tokenizer.from_str(vocabulary)

@@ -1,11 +1,12 @@
 """Words, their hashes and runs, against Python's own splitting."""
 
 import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
 
-from chartwise.llm.words import BLOCK_BYTES, TextBlock, text_blocks, windows
+from chartwise.llm.words import BLOCK_BYTES, TextBlock, handed_on, text_blocks, windows
 
 
 def test_words_are_runs_of_non_space_bytes(odd_texts):
@@ -44,3 +45,18 @@ def test_a_long_text_leaves_no_memory_behind():
     left = tracemalloc.get_traced_memory()[0]
     tracemalloc.stop()
     assert left < BLOCK_BYTES * 20
+
+
+def test_what_tasks_hand_on_is_dropped_by_tasks_of_another_kind():
+    class Vocabulary:
+        pass
+
+    texts, seen = pa.array(["a b"]), []
+    for _ in range(2):
+        with handed_on("vocabulary", Vocabulary) as held:
+            list(text_blocks(texts))
+            seen.append(weakref.ref(held))
+    assert seen[0]() is seen[1]() is held
+    del held
+    list(text_blocks(texts))
+    assert seen[0]() is None
